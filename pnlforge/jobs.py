@@ -449,16 +449,14 @@ def pnl_snapshot_diff(spark, source_dir):
 
 def stream_landing_batches(spark, source_dir):
     out = new_run_dir(spark, "stream-landing")
-    return landing_stream.stream_landing_batches(
-        spark, source_dir, source_dir, out
-    )
+    land, pattern = landing_stream.landing_source(spark, source_dir)
+    return landing_stream.stream_landing_batches(spark, source_dir, land, out, pattern)
 
 
 def stream_pnl_monthly(spark, source_dir):
     out = new_run_dir(spark, "stream-pnl")
-    return landing_stream.stream_pnl_monthly(
-        spark, source_dir, source_dir, out
-    )
+    land, pattern = landing_stream.landing_source(spark, source_dir)
+    return landing_stream.stream_pnl_monthly(spark, source_dir, land, out, pattern)
 
 
 def late_line_report(spark, source_dir):
@@ -469,12 +467,16 @@ def late_line_report(spark, source_dir):
     epoch folder (rewritten on replay).
     """
     out = new_run_dir(spark, "late-lines")
+    report = f"{out}/report"
+    empty = landing.late_lines(_batches(spark, source_dir).limit(0))
+    empty.write.mode("overwrite").parquet(f"{report}/epoch=-1")
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        landing.late_lines(batch).write.mode("overwrite").parquet(f"{out}/report/epoch={epoch}")
+        landing.late_lines(batch).write.mode("overwrite").parquet(f"{report}/epoch={epoch}")
 
+    land, pattern = landing_stream.landing_source(spark, source_dir)
     q = (
-        landing_stream.landing_stream(spark, source_dir)
+        landing_stream.landing_stream(spark, land, pattern)
         .writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{out}/_checkpoint")
         .trigger(availableNow=True).start()

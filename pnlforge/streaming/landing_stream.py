@@ -73,17 +73,36 @@ def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch: int, out: st
     return added
 
 
-def landing_stream(spark: SparkSession, landing_dir: str, pattern: str = "landing_batches*.parquet",
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
+def landing_source(spark: SparkSession, source_dir: str) -> tuple[str, str | None]:
+    """Where landing files stream from: the ``landing_batches.parquet`` data set
+    when it is a folder of files, else the source folder filtered to that file."""
+    path = f"{source_dir.rstrip('/')}/landing_batches.parquet"
+    if _is_dir(spark, path):
+        return path, None
+    return source_dir, "landing_batches*.parquet"
+
+
+def landing_stream(spark: SparkSession, landing_dir: str, pattern: str | None = "landing_batches*.parquet",
                    max_files: int | None = None) -> DataFrame:
-    """Landing rows as a file stream: Parquet files in ``landing_dir`` matching ``pattern``."""
-    reader = spark.readStream.schema(schemas.LANDING_BATCHES).option("pathGlobFilter", pattern)
+    """Landing rows as a file stream: Parquet files in ``landing_dir`` (matching ``pattern``)."""
+    reader = spark.readStream.schema(schemas.LANDING_BATCHES)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(landing_dir)
 
 
-def _stream(spark: SparkSession, landing_dir: str, out: str, handler, max_files: int | None = None):
-    stream = landing_stream(spark, landing_dir, max_files=max_files)
+def _stream(spark: SparkSession, landing_dir: str, out: str, handler, max_files: int | None = None,
+            pattern: str | None = "landing_batches*.parquet"):
+    stream = landing_stream(spark, landing_dir, pattern, max_files=max_files)
     return (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", f"{out}/_checkpoint")
@@ -92,19 +111,21 @@ def _stream(spark: SparkSession, landing_dir: str, out: str, handler, max_files:
     )
 
 
-def stream_landing_batches(spark: SparkSession, source_dir: str, landing_dir: str, out: str) -> DataFrame:
+def stream_landing_batches(spark: SparkSession, source_dir: str, landing_dir: str, out: str,
+                           pattern: str | None = "landing_batches*.parquet") -> DataFrame:
     """Ingest landing files as a stream; returns the resulting ledger."""
     init_state(spark, source_dir, out)
 
     def handler(batch: DataFrame, epoch: int) -> None:
         apply_micro_batch(spark, batch, epoch, out)
 
-    q = _stream(spark, landing_dir, out, handler)
+    q = _stream(spark, landing_dir, out, handler, pattern=pattern)
     q.awaitTermination()
     return read_state(spark, out, "ledger")
 
 
-def stream_pnl_monthly(spark: SparkSession, source_dir: str, landing_dir: str, out: str) -> DataFrame:
+def stream_pnl_monthly(spark: SparkSession, source_dir: str, landing_dir: str, out: str,
+                       pattern: str | None = "landing_batches*.parquet") -> DataFrame:
     """Keep the fact at ``out``/pnl_monthly current while landing files stream in.
 
     Each micro-batch loads its rows, then recomputes the fact months it can
@@ -122,6 +143,6 @@ def stream_pnl_monthly(spark: SparkSession, source_dir: str, landing_dir: str, o
                                  added["salesforce_customers"], added["fx_rates"])
         refresh_fact(tables, months, fact_path)
 
-    q = _stream(spark, landing_dir, out, handler)
+    q = _stream(spark, landing_dir, out, handler, pattern=pattern)
     q.awaitTermination()
     return read_fact(spark, fact_path)
