@@ -112,6 +112,9 @@ def train_journal_error_model(features: DataFrame, seed: int = 7):
 
     Returns (model, held-out area under ROC). Training is Spark ML's
     distributed L-BFGS; the 80/20 split is by a hash of the journal id.
+    With a single class in the training part the model is None and the
+    score is that class's rate; the AUC is None unless the held-out part
+    has both classes.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
@@ -123,25 +126,50 @@ def train_journal_error_model(features: DataFrame, seed: int = 7):
     )
     fold = F.pmod(F.xxhash64(F.lit(seed), "journal_id"), F.lit(10))
     train, test = labelled.where(fold < 8), labelled.where(fold >= 8)
+    counts = {(r["part"], r["label"]): r["n"] for r in labelled.groupBy(
+        (fold < 8).alias("part"), "label").agg(F.count(F.lit(1)).alias("n")).collect()}
+    train_classes = sum(1 for (part, _), n in counts.items() if part and n)
+    test_classes = sum(1 for (part, _), n in counts.items() if not part and n)
+    if train_classes < 2:
+        errors = counts.get((True, 1.0), 0)
+        total = errors + counts.get((True, 0.0), 0)
+        return ConstantModel(errors / total if total else 0.0), None
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(maxIter=50, regParam=0.01),
+        LogisticRegression(maxIter=50, regParam=0.01, family="binomial"),
     ])
     model = pipe.fit(train)
-    auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
+    auc = None
+    if test_classes == 2:
+        auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(model.transform(test))
     return model, auc
 
 
+class ConstantModel:
+    """A stand-in model that scores every journal with one probability."""
+
+    def __init__(self, p: float):
+        self.p = p
+
+    def score(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("error_probability", F.lit(self.p).cast("double"))
+
+
 def score_journals(model, features: DataFrame, auc: float | None = None) -> DataFrame:
     """Error probability of every unposted journal."""
     from pyspark.ml.functions import vector_to_array
 
-    scored = model.transform(features.where(F.col("status") == "unposted"))
+    unposted = features.where(F.col("status") == "unposted")
+    if isinstance(model, ConstantModel):
+        scored = model.score(unposted)
+    else:
+        scored = model.transform(unposted).withColumn(
+            "error_probability", vector_to_array("probability")[1]
+        )
     return scored.select(
         "journal_id", "status", "line_count", "log_abs_amount", "manual_share", "posting_lag_days",
-        vector_to_array("probability")[1].alias("error_probability"),
-        F.lit(auc).cast("double").alias("holdout_auc"),
+        "error_probability", F.lit(auc).cast("double").alias("holdout_auc"),
     )
 
 
