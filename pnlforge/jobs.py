@@ -55,6 +55,21 @@ def pnl_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- reports over the fact ------------------------------------------------
 
+def margin_gap_by_entity(spark, source_dir):
+    """Each entity's margin minus the overall margin, in points."""
+    return reports.margin_gap(_fact(spark, source_dir), "entity_id")
+
+
+def pnl_drilldown_customer_account(spark, source_dir):
+    """P&L by the ledger's customer account number and month (CRM match or not)."""
+    return reports.pnl_drilldown(_lines(spark, source_dir), ["customer_account_id"])
+
+
+def forecast_backtest(spark, source_dir):
+    """Forecast each entity-territory series' last month from the months before it."""
+    return analytics.forecast_backtest(_fact(spark, source_dir))
+
+
 def pnl_monthly_by_entity_territory(spark, source_dir):
     return reports.pnl_monthly_by_entity_territory(_fact(spark, source_dir))
 

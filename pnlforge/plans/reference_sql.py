@@ -167,6 +167,15 @@ SELECT ledger_id, salesforce_customer_id, transaction_currency, ledger_date, amo
        {_pct('CAST(amount_original_currency AS DECIMAL(18,2))', 'CAST(rate_to_eur AS DECIMAL(18,4))', places=6, factor=1, out=M)} AS amount_eur
 FROM posted_lines_eur"""
 
+PNL_DRILLDOWN_CUSTOMER_ACCOUNT_SQL = "WITH " + LINES + f"""
+SELECT customer_account_id, pnl_month, revenue_eur, expense_eur,
+       CAST(revenue_eur - expense_eur AS {M}) AS net_eur, line_count FROM (
+    SELECT customer_account_id, CAST(date_trunc('month', ledger_date) AS DATE) AS pnl_month,
+           CAST(SUM(CASE WHEN account_type = 'Revenue' THEN amount_eur ELSE 0 END) AS {M}) AS revenue_eur,
+           CAST(SUM(CASE WHEN account_type = 'Expense' THEN amount_eur ELSE 0 END) AS {M}) AS expense_eur,
+           COUNT(*) AS line_count
+    FROM posted_lines_eur WHERE is_pl_account GROUP BY ALL)"""
+
 LINES_BY_JOURNAL_STATUS_SQL = "WITH " + LOADED + """
 SELECT l.id AS ledger_id, l.journal_id, j.status AS journal_status, l.date AS ledger_date, l.amount
 FROM ledger_loaded l JOIN journals_loaded j ON l.journal_id = j.journal_id
@@ -489,6 +498,7 @@ REFERENCE_SQL: dict[str, str] = {
     "customer_concentration": CUSTOMER_CONCENTRATION_SQL,
     "pnl_month_over_month": PNL_MONTH_OVER_MONTH_SQL,
     "pnl_drilldown_gl_account": PNL_DRILLDOWN_GL_ACCOUNT_SQL,
+    "pnl_drilldown_customer_account": PNL_DRILLDOWN_CUSTOMER_ACCOUNT_SQL,
     "posted_lines_divide_quote": POSTED_LINES_DIVIDE_QUOTE_SQL,
     "lines_by_journal_status": LINES_BY_JOURNAL_STATUS_SQL,
     "territory_enrichment": TERRITORY_ENRICHMENT_SQL,
