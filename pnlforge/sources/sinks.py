@@ -23,12 +23,13 @@ def publish_table(df: DataFrame, path: str, partition_by: str | None = None,
                   partitions: int | None = None) -> None:
     """Store a model by full rebuild, replacing the previous table.
 
-    Rows are first clustered by the partition column so each partition
-    folder gets few, large files.
+    Rows are first rebalanced on the partition column: adaptive execution
+    gives each partition folder few, large files, and splits a large
+    month over several tasks instead of sending it to one.
     """
     w = df
     if partition_by:
-        w = df.repartition(partitions, partition_by) if partitions else df.repartition(partition_by)
+        w = df.repartition(partitions, partition_by) if partitions else df.hint("rebalance", partition_by)
     writer = w.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -38,7 +39,7 @@ def publish_table(df: DataFrame, path: str, partition_by: str | None = None,
 def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Overwrite only the partitions present in ``df``; others stay as stored."""
     (
-        df.repartition(partition_by).write.mode("overwrite")
+        df.hint("rebalance", partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_by).parquet(path)
     )
