@@ -363,9 +363,7 @@ def net_revenue_forecast(spark, source_dir):
 # --- landing, JSON, streams -----------------------------------------------
 
 def _batches(spark, source_dir):
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/landing_batches.parquet").select(
-        *[F.col(f.name).cast(f.dataType) for f in schemas.LANDING_BATCHES.fields]
-    )
+    return Sources(spark, source_dir).raw("landing_batches")
 
 
 def _load(spark, source_dir, out: str) -> landing.LoadResult:

@@ -18,13 +18,25 @@ from pnlforge import schemas
 from pnlforge.operators.keyed import drop_order, first_row_per_key, with_file_order
 
 
+def declared_schema(name: str):
+    return schemas.LANDING_BATCHES if name == "landing_batches" else schemas.SOURCES.get(name)
+
+
+def scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """A source data set read with its declared schema (no footer-reading job
+    to infer it; columns are matched by name, a missing one reads as NULL)."""
+    declared = declared_schema(name)
+    reader = spark.read if declared is None else spark.read.schema(declared)
+    return reader.parquet(f"{path}/{name}.parquet")
+
+
 def read_source(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Full scan of a source data set by logical name, in its declared columns."""
-    df = spark.read.parquet(f"{path}/{name}.parquet")
-    declared = schemas.SOURCES.get(name)
+    df = scan(spark, path, name)
+    declared = declared_schema(name)
     if declared is None:
         return df
-    return df.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields])
+    return df.select(*[F.col(f.name) for f in declared.fields])
 
 
 class Sources:
@@ -39,12 +51,11 @@ class Sources:
 
     def raw_in_file_order(self, name: str) -> DataFrame:
         """The table as given plus its file-order columns ``_src_file``, ``_src_row``."""
-        df = with_file_order(self.spark.read.parquet(f"{self.path}/{name}.parquet"))
-        declared = schemas.SOURCES.get(name)
+        df = with_file_order(scan(self.spark, self.path, name))
+        declared = declared_schema(name)
         if declared is None:
             return df
-        cols = [F.col(f.name).cast(f.dataType) for f in declared.fields]
-        return df.select(*cols, "_src_file", "_src_row")
+        return df.select(*[f.name for f in declared.fields], "_src_file", "_src_row")
 
     def loaded(self, name: str) -> DataFrame:
         """The keyed load of a table: NULL keys skipped, first row per key in file order."""
