@@ -9,7 +9,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import tempfile
 from collections import Counter
 
 import pytest
@@ -185,3 +184,12 @@ def test_export_round_trip(spark, sf0001):
             F.from_json("record", schema, {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}).alias("r")).select("r.*")
         orig = Sources(spark, sf0001).raw(name)
         assert Counter(map(tuple, back.collect())) == Counter(map(tuple, orig.collect()))
+
+
+def test_create_sources_is_create_if_absent(spark, tmp_path):
+    from pnlforge.sources.catalog import create_sources
+
+    first = create_sources(spark, "gl_test", str(tmp_path / "wh"))
+    assert sorted(first) == sorted(schemas.SOURCES)
+    assert create_sources(spark, "gl_test", str(tmp_path / "wh")) == []
+    assert spark.table("gl_test.ledger").schema == schemas.LEDGER
