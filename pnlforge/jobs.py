@@ -17,7 +17,7 @@ from pnlforge import schemas
 from pnlforge.plans import (
     analytics, controls, customers, dimensions, fx, journals, models, refresh, reports,
 )
-from pnlforge.session import new_run_dir
+from pnlforge.session import new_run_dir, table_path
 from pnlforge.sources import landing, sinks
 from pnlforge.sources.jsonpath import json_keys, json_value
 from pnlforge.sources.tables import Sources, TableSet
@@ -47,8 +47,11 @@ def posted_lines_divide_quote(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def pnl_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Build the fact, store it partitioned by month (full rebuild) and return it."""
-    path = f"{new_run_dir(spark, 'pnl_monthly')}/pnl_monthly"
+    """Build the fact, store it partitioned by month and return it.
+
+    A full rebuild: the stored table at the warehouse location is replaced.
+    """
+    path = table_path(spark, "pnl_monthly")
     sinks.publish_table(_fact(spark, source_dir), path, "pnl_month")
     return refresh.read_fact(spark, path)
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from pnlforge.operators.checks import check_accepted_values, check_relationship, check_unique
 from pnlforge.plans import controls, models, staging
+from pnlforge.session import checkpoint_root
 from pnlforge.sources.tables import Sources
 
 NOT_NULL = {
@@ -68,9 +69,19 @@ ACCEPTED = [
 ]
 
 
-def build_models(src: Sources) -> dict[str, DataFrame]:
-    """The staging models (tables as given, renamed), the line model and the fact."""
+def build_models(src: Sources, materialize: bool = True) -> dict[str, DataFrame]:
+    """The staging models (tables as given, renamed), the line model and the fact.
+
+    With ``materialize`` the line model and the fact are checkpointed to
+    the session's checkpoint folder once, and every check reads them from
+    there instead of recomputing the joins per check.
+    """
     lines = models.posted_lines_eur(src)
+    fact = models.pnl_monthly(lines)
+    if materialize:
+        checkpoint_root(src.spark)
+        lines = lines.checkpoint()
+        fact = fact.checkpoint()
     return {
         "stg_ledger": staging.stg_ledger(src.raw("ledger")),
         "stg_journal_entries": staging.stg_journal_entries(src.raw("journal_entries")),
@@ -84,7 +95,7 @@ def build_models(src: Sources) -> dict[str, DataFrame]:
         "stg_consolidation_groups": staging.stg_consolidation_groups(src.raw("consolidation_groups")),
         "stg_ix_codes": staging.stg_ix_codes(src.raw("ix_codes")),
         "int_ledger_posted_eur": lines,
-        "fct_pnl_monthly": models.pnl_monthly(lines),
+        "fct_pnl_monthly": fact,
     }
 
 

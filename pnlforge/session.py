@@ -43,3 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder below the checkpoint root that no other run uses."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def table_path(spark: SparkSession, name: str) -> str:
+    """The stored location of a published table: ``<checkpoint root>/warehouse/<name>``."""
+    return f"{checkpoint_root(spark)}/warehouse/{name}"

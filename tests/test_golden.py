@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pnlforge import jobs
+from pnlforge import jobs, schemas
 from tests.builders import golden_tables, write_tables
 
 D = dt.date
@@ -104,3 +104,20 @@ def test_first_row_in_file_order_wins(spark):
     assert len(lines) == 7 and lines["L1"]["amount_original_currency"] == 100.0
     conflicts = rows(jobs.journal_status_conflicts(spark, src), "journal_id", "header_count", "first_status")
     assert conflicts == [("J1", 2, "posted")]
+
+
+def test_adding_missing_members_twice_adds_nothing(spark):
+    from pnlforge.plans import dimensions
+    from pnlforge.sources.tables import Sources
+
+    t = golden_tables()
+    t["ledger"][0] = t["ledger"][0][:8] + ("ENT9", "AT") + t["ledger"][0][10:]
+    src = write_tables(spark, t)
+    got = rows(jobs.add_missing_dimension_members(spark, src), "dimension", "member_text")
+    assert got == [("entity_code", "ENT9"), ("territory", "AT")]
+    s = Sources(spark, src)
+    dims = {tname: s.raw(tname) for _, tname in schemas.DIMENSIONS}
+    added = dimensions.missing_dimension_members(s.ledger, dims)
+    extended = dimensions.with_added_members(dims, added)
+    assert dimensions.missing_dimension_members(s.ledger, extended).count() == 0
+    assert extended["territories"].where("territory = 'AT'").first()["region"] is None
