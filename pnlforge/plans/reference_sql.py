@@ -39,8 +39,10 @@ journals_loaded AS (
     QUALIFY row_number() OVER (PARTITION BY journal_id ORDER BY pos_) = 1
 )"""
 
-LINES = LOADED + """,
-posted_lines_eur AS (
+def _lines_cte(ledger: str = "ledger_loaded", journals: str = "journals_loaded", fx: str = "fx_rates",
+               crm: str = "salesforce_customers", name: str = "posted_lines_eur") -> str:
+    return f"""
+{name} AS (
     SELECT l.id AS ledger_id, l.journal_id, l.account_code AS gl_account_id,
            l.account_number AS customer_account_id, l.entity_code AS entity_id,
            l.territory AS territory_id, l.business_unit AS business_unit_id,
@@ -50,26 +52,32 @@ posted_lines_eur AS (
            l.amount AS amount_original_currency, f.rate_to_eur,
            CAST(CAST(l.amount AS DECIMAL(18,2)) * CAST(f.rate_to_eur AS DECIMAL(18,4)) AS DECIMAL(38,6)) AS amount_eur,
            a.is_pl_account, l.is_adjustment_entry, l.is_manual
-    FROM ledger_loaded l
-    JOIN journals_loaded j ON l.journal_id = j.journal_id AND j.status = 'posted'
-    LEFT JOIN fx_rates f ON strftime(l.date, '%Y-%m') = f.month AND l.currency = f.currency
+    FROM {ledger} l
+    JOIN {journals} j ON l.journal_id = j.journal_id AND j.status = 'posted'
+    LEFT JOIN {fx} f ON strftime(l.date, '%Y-%m') = f.month AND l.currency = f.currency
     LEFT JOIN accounts a ON l.account_code = a.account_code
-    LEFT JOIN salesforce_customers c ON l.account_number = c.account_number
+    LEFT JOIN {crm} c ON l.account_number = c.account_number
 )"""
 
-FACT = LINES + f""",
-pnl_monthly AS (
+
+def _fact_cte(lines: str = "posted_lines_eur", name: str = "pnl_monthly") -> str:
+    return f"""
+{name} AS (
     SELECT *, CAST(revenue_eur - expense_eur AS {M}) AS net_eur FROM (
         SELECT entity_id, territory_id, business_unit_id, consolidation_group_id, ix_code_id,
                salesforce_customer_id, CAST(date_trunc('month', ledger_date) AS DATE) AS pnl_month,
                CAST(SUM(CASE WHEN account_type = 'Revenue' THEN amount_eur ELSE 0 END) AS {M}) AS revenue_eur,
                CAST(SUM(CASE WHEN account_type = 'Expense' THEN amount_eur ELSE 0 END) AS {M}) AS expense_eur,
                COUNT(*) AS ledger_line_count
-        FROM posted_lines_eur WHERE is_pl_account
+        FROM {lines} WHERE is_pl_account
         GROUP BY ALL
     )
 )"""
 
+
+LINES = LOADED + "," + _lines_cte()
+FACT = LINES + "," + _fact_cte()
+
 SUMS = f"CAST(SUM(revenue_eur) AS {M}) AS revenue_eur, CAST(SUM(expense_eur) AS {M}) AS expense_eur, CAST(SUM(net_eur) AS {M}) AS net_eur"
 
 POSTED_LINES_EUR_SQL = "WITH " + LINES + " SELECT * FROM posted_lines_eur"
@@ -480,6 +488,177 @@ SELECT batch_id, CASE WHEN json_valid(payload) THEN
         ELSE CAST(json_extract(payload, '$.ledger.lines[0].amount') AS VARCHAR) END END AS value
 FROM landing_batches"""
 
+_LEDGER_FIELDS = schemas.LEDGER.fieldNames()
+_DUCK_TYPES = {"LongType()": "BIGINT", "DoubleType()": "DOUBLE", "BooleanType()": "BOOLEAN"}
+
+
+def _typed(f) -> str:
+    t = f"t_{f.name}"
+    name = repr(f.dataType)
+    if name == "StringType()":
+        return t
+    if name == "DateType()":
+        return f"CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)"
+    return f"TRY_CAST({t} AS {_DUCK_TYPES[name]})"
+
+
+LANDING_LINES = """
+landing_recs AS (
+    SELECT b.batch_id, b.received_at, CAST(r.key AS INTEGER) AS record_index, r.value AS rec
+    FROM landing_batches b, json_each(b.payload, '$.ledger.lines') r
+    WHERE json_valid(b.payload)
+),
+landing_text AS (
+    SELECT batch_id, received_at, record_index, """ + ", ".join(
+    f"json_extract_string(rec, '$.{c}') AS t_{c}" for c in _LEDGER_FIELDS) + """
+    FROM landing_recs
+),
+landing_typed AS (
+    SELECT *, """ + ", ".join(f"{_typed(f)} AS {f.name}" for f in schemas.LEDGER.fields) + """
+    FROM landing_text
+),
+landing_classified AS (
+    SELECT *, CASE
+        WHEN t_id IS NULL THEN 'null_key'
+        WHEN coalesce(length(t_id) > 64, FALSE) OR coalesce(length(t_currency) > 3, FALSE) THEN 'too_long'
+        WHEN """ + " OR ".join(f"(t_{c} IS NOT NULL AND {c} IS NULL)" for c in _LEDGER_FIELDS) + """ THEN 'bad_value'
+        END AS reason
+    FROM landing_typed
+    WHERE NOT (""" + " AND ".join(f"t_{c} IS NULL" for c in _LEDGER_FIELDS) + """)
+)"""
+
+QUARANTINED_LANDING_RECORDS_SQL = "WITH " + LANDING_LINES + """
+SELECT batch_id, CAST(NULL AS INTEGER) AS record_index, CAST(NULL AS VARCHAR) AS record_id, 'invalid_json' AS reason
+FROM landing_batches WHERE NOT json_valid(payload)
+UNION ALL
+SELECT batch_id, record_index, t_id, reason FROM landing_classified WHERE reason IS NOT NULL"""
+
+LATE_LINE_REPORT_SQL = "WITH " + LANDING_LINES + """
+SELECT batch_id, CAST(date_trunc('month', received_at) AS DATE) AS received_month,
+       CAST(date_trunc('month', date) AS DATE) AS ledger_month, COUNT(*) AS late_line_count
+FROM landing_typed
+WHERE date IS NOT NULL AND date_trunc('month', date) < date_trunc('month', received_at)
+GROUP BY ALL"""
+
+LOAD_LANDING_BATCHES_SQL = "WITH " + LANDING_LINES + """,
+stored AS (SELECT *, 0 AS tier_, CAST(NULL AS TIMESTAMP) AS rec_, CAST(NULL AS BIGINT) AS bat_,
+                  row_number() OVER () AS pos_ FROM ledger),
+accepted AS (SELECT """ + ", ".join(_LEDGER_FIELDS) + """, 1 AS tier_, received_at AS rec_, batch_id AS bat_,
+                    record_index AS pos_ FROM landing_classified WHERE reason IS NULL),
+both_ AS (SELECT """ + ", ".join(_LEDGER_FIELDS) + """, tier_, rec_, bat_, pos_ FROM stored
+          UNION ALL SELECT * FROM accepted)
+SELECT """ + ", ".join(_LEDGER_FIELDS) + """ FROM both_ WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY tier_, rec_, bat_, pos_) = 1"""
+
+
+def _duck_typed(f) -> str:
+    t = f"t_{f.name}"
+    name = repr(f.dataType)
+    if name == "StringType()":
+        return t
+    if name == "DateType()":
+        return f"CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)"
+    if name == "TimestampNTZType()":
+        return f"TRY_CAST({t} AS TIMESTAMP)"
+    return f"TRY_CAST({t} AS {dict(_DUCK_TYPES, **{'IntegerType()': 'INTEGER'})[name]})"
+
+
+def _loaded_after(table: str, top: str, arr: str, limits: dict[str, int]) -> str:
+    """CTEs ``<table>_after``: the table once every landing batch is applied."""
+    fields = schemas.SOURCES[table].fields
+    names = [f.name for f in fields]
+    key = schemas.KEYS[table]
+    cols = ", ".join(names)
+    long_ = " OR ".join(f"coalesce(length(t_{c}) > {n}, FALSE)" for c, n in limits.items()) or "FALSE"
+    bad = " OR ".join(f"(t_{c} IS NOT NULL AND {c} IS NULL)" for c in names)
+    reason = (f"CASE WHEN t_{key} IS NULL THEN 'null_key' WHEN {long_} THEN 'too_long' WHEN {bad} THEN 'bad_value' END"
+              if key else f"CASE WHEN {long_} THEN 'too_long' WHEN {bad} THEN 'bad_value' END")
+    out = f"""
+{table}_text AS (
+    SELECT b.batch_id, b.received_at, CAST(r.key AS INTEGER) AS record_index, """ + ", ".join(
+        f"json_extract_string(r.value, '$.{c}') AS t_{c}" for c in names) + f"""
+    FROM landing_batches b, json_each(b.payload, '$.{top}.{arr}') r WHERE json_valid(b.payload)
+),
+{table}_acc AS (
+    SELECT * FROM (SELECT *, {reason} AS reason FROM (
+        SELECT *, """ + ", ".join(f"{_duck_typed(f)} AS {f.name}" for f in fields) + f""" FROM {table}_text)
+        WHERE NOT (""" + " AND ".join(f"t_{c} IS NULL" for c in names) + f"""))
+    WHERE reason IS NULL
+),
+{table}_both AS (
+    SELECT {cols}, 0 AS tier_, CAST(NULL AS TIMESTAMP) AS rec_, CAST(NULL AS BIGINT) AS bat_,
+           row_number() OVER () AS pos_ FROM {table}
+    UNION ALL
+    SELECT {cols}, 1, received_at, batch_id, record_index FROM {table}_acc
+),
+{table}_after AS ("""
+    if key:
+        out += f"""
+    SELECT {cols} FROM {table}_both WHERE {key} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY tier_, rec_, bat_, pos_) = 1
+)"""
+    else:
+        out += f"""
+    SELECT {cols} FROM {table}_both
+)"""
+    return out
+
+
+AFTER_LOAD = ",".join([
+    _loaded_after("ledger", "ledger", "lines", {"id": 64, "currency": 3}),
+    _loaded_after("journal_entries", "journal_entries", "entries", {"journal_id": 64}),
+    _loaded_after("fx_rates", "fx_rates", "rates", {}),
+    _loaded_after("salesforce_customers", "salesforce", "customers", {"id": 64}),
+]) + "," + _lines_cte("ledger_after", "journal_entries_after", "fx_rates_after", "salesforce_customers_after",
+                      "lines_after") + "," + _fact_cte("lines_after", "fact_after")
+
+_FACT_COLS = ("entity_id, territory_id, business_unit_id, consolidation_group_id, ix_code_id, "
+              "salesforce_customer_id, pnl_month, revenue_eur, expense_eur, net_eur, ledger_line_count")
+
+PNL_AFTER_LOAD_SQL = "WITH " + AFTER_LOAD + f" SELECT {_FACT_COLS} FROM fact_after"
+
+_GRAIN = ["entity_id", "territory_id", "business_unit_id", "consolidation_group_id", "ix_code_id",
+          "salesforce_customer_id", "pnl_month"]
+
+PNL_SNAPSHOT_DIFF_SQL = "WITH " + FACT + "," + AFTER_LOAD + """
+SELECT """ + ", ".join(f"coalesce(a.{k}, b.{k}) AS {k}" if k != "pnl_month" else f"coalesce(a.{k}, b.{k}) AS {k}" for k in _GRAIN) + f""",
+       CASE WHEN b.ledger_line_count IS NULL THEN 'added' WHEN a.ledger_line_count IS NULL THEN 'removed'
+            ELSE 'changed' END AS change,
+       CAST(coalesce(a.net_eur, 0) * (CASE WHEN a.ledger_line_count IS NOT NULL AND a.net_eur IS NULL THEN NULL ELSE 1 END)
+          - coalesce(b.net_eur, 0) * (CASE WHEN b.ledger_line_count IS NOT NULL AND b.net_eur IS NULL THEN NULL ELSE 1 END) AS {M}) AS net_change_eur
+FROM fact_after a FULL OUTER JOIN pnl_monthly b ON """ + " AND ".join(f"a.{k} IS NOT DISTINCT FROM b.{k}" for k in _GRAIN) + """
+WHERE a.ledger_line_count IS NULL OR b.ledger_line_count IS NULL
+   OR a.revenue_eur IS DISTINCT FROM b.revenue_eur OR a.expense_eur IS DISTINCT FROM b.expense_eur
+   OR a.ledger_line_count IS DISTINCT FROM b.ledger_line_count"""
+
+
+CUSTOMER_IDENTITY_CLUSTERS_SQL = """
+WITH RECURSIVE recs AS (
+    SELECT 'crm' AS node_type, id AS node_id, account_number FROM salesforce_customers WHERE id IS NOT NULL
+    UNION ALL
+    SELECT 'erp', lower(id), account_number FROM business_central_global_customers WHERE id IS NOT NULL
+),
+nodes AS (
+    SELECT DISTINCT node_type, node_id, node_type || ':' || node_id AS node FROM (
+        SELECT node_type, node_id FROM recs
+        UNION ALL
+        SELECT 'account', CAST(account_number AS VARCHAR) FROM recs WHERE account_number IS NOT NULL)
+),
+edges AS (
+    SELECT DISTINCT node_type || ':' || node_id AS src, 'account:' || CAST(account_number AS VARCHAR) AS dst
+    FROM recs WHERE account_number IS NOT NULL
+),
+links AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges),
+walk(node, comp) AS (
+    SELECT node, node FROM nodes
+    UNION
+    SELECT l.dst, w.comp FROM walk w JOIN links l ON l.src = w.node
+),
+comp AS (SELECT node, MIN(comp) AS cluster_id FROM walk GROUP BY node)
+SELECT n.node_type, n.node_id, c.cluster_id, COUNT(*) OVER (PARTITION BY c.cluster_id) AS cluster_size
+FROM nodes n JOIN comp c ON c.node = n.node"""
+
+
 REFERENCE_SQL: dict[str, str] = {
     "posted_lines_eur": POSTED_LINES_EUR_SQL,
     "pnl_monthly": PNL_MONTHLY_SQL,
@@ -541,4 +720,12 @@ REFERENCE_SQL: dict[str, str] = {
     "landing_batch_profile": LANDING_BATCH_PROFILE_SQL,
     "landing_json_keys": LANDING_JSON_KEYS_SQL,
     "landing_json_path": LANDING_JSON_PATH_SQL,
+    "quarantined_landing_records": QUARANTINED_LANDING_RECORDS_SQL,
+    "late_line_report": LATE_LINE_REPORT_SQL,
+    "load_landing_batches": LOAD_LANDING_BATCHES_SQL,
+    "stream_landing_batches": LOAD_LANDING_BATCHES_SQL,
+    "refresh_pnl_monthly_incremental": PNL_AFTER_LOAD_SQL,
+    "stream_pnl_monthly": PNL_AFTER_LOAD_SQL,
+    "pnl_snapshot_diff": PNL_SNAPSHOT_DIFF_SQL,
+    "customer_identity_clusters": CUSTOMER_IDENTITY_CLUSTERS_SQL,
 }
