@@ -9,9 +9,10 @@ Plan shape: the loaded ledger and journal headers are each shuffled once on
 their key (first row per key); the posted-journal join shuffles on
 journal_id; the rate and account lookups are broadcast behind a size check
 (both are bounded: months x currencies, and the chart of accounts); the
-CRM lookup is a shuffle join on the account number, whose hot account is
-split by adaptive skew-join handling. The fact is one partial+final hash
-aggregation.
+CRM lookup is broadcast when it fits and otherwise shuffle-joined on the
+account number, with accounts that carry more than 1% of the lines salted
+over several tasks (one customer may hold a large share of all lines).
+The fact is one partial+final hash aggregation.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlforge.functions import amount_if, eur_divide, eur_multiply, month_start, month_text
-from pnlforge.operators.joins import broadcast_if_small
+from pnlforge.operators.joins import broadcast_if_small, skew_aware_join
 from pnlforge.schemas import FACT_GRAIN, MONEY
 from pnlforge.sources.tables import Sources
 
@@ -42,9 +43,16 @@ def journals_with_status(journals: DataFrame, statuses: Sequence[str] = POSTED)
     return journals.where(F.col("status").isin(list(statuses)))
 
 
-def lines_of_journals(ledger: DataFrame, journals: DataFrame) -> DataFrame:
-    """Ledger lines whose journal is among ``journals`` (inner join on journal_id)."""
-    return ledger.join(journals.select("journal_id"), "journal_id", "inner")
+def lines_of_journals(ledger: DataFrame, journals: DataFrame, key_sample: DataFrame | None = None) -> DataFrame:
+    """Ledger lines whose journal is among ``journals`` (inner join on journal_id).
+
+    Journal headers are broadcast when they fit; otherwise the join is
+    shuffled, with journals holding more than 1% of the lines (found on
+    ``key_sample``, the ledger's journal_id column) salted over tasks.
+    """
+    j = journals.select(F.col("journal_id").alias("_jid"))
+    out = skew_aware_join(ledger, j, "journal_id", "_jid", "inner", key_sample, "id" if key_sample is not None else None)
+    return out.drop("_jid")
 
 
 def attach_rates(lines: DataFrame, rates: DataFrame, date_col: str = "date",
@@ -72,7 +80,8 @@ def posted_lines_eur(src: Sources, quote: str = "multiply",
     """
     if quote not in ("multiply", "divide"):
         raise ValueError(f"quote must be 'multiply' or 'divide', not {quote!r}")
-    lines = lines_of_journals(src.ledger, journals_with_status(src.journal_entries, statuses))
+    sample = src.raw("ledger").select("journal_id") if src.path else None
+    lines = lines_of_journals(src.ledger, journals_with_status(src.journal_entries, statuses), sample)
     lines = attach_rates(lines, src.fx_rates)
     acc = src.accounts.select(
         F.col("account_code").alias("_acc_code"), "account_type", "reporting_group", "is_pl_account"
@@ -81,7 +90,8 @@ def posted_lines_eur(src: Sources, quote: str = "multiply",
     crm = src.salesforce_customers.select(
         F.col("account_number").alias("_crm_account"), F.col("id").alias("salesforce_customer_id")
     ).where(F.col("_crm_account").isNotNull())
-    lines = lines.join(crm, F.col("account_number") == F.col("_crm_account"), "left")
+    sample = src.raw("ledger").select("account_number") if src.path else None
+    lines = skew_aware_join(lines, crm, "account_number", "_crm_account", "left", sample, "id")
     convert = eur_multiply if quote == "multiply" else eur_divide
     return lines.select(
         F.col("id").alias("ledger_id"),
