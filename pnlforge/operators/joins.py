@@ -18,7 +18,7 @@ DEFAULT_MAX_BYTES = 64 * 1024 * 1024
 def estimated_size_bytes(df: DataFrame) -> int | None:
     """Catalyst's size estimate for the optimized plan, or None if unavailable."""
     try:
-        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return None
 

@@ -27,3 +27,10 @@ def test_salted_join_equals_plain_join(spark, sf001):
                              src.raw("ledger").select("account_number"), "id", max_bytes=0)
     plain = big.join(small, F.col("account_number") == F.col("_a"), "left")
     assert Counter(map(tuple, forced.collect())) == Counter(map(tuple, plain.collect()))
+
+
+def test_size_estimate_is_available(spark, sf001):
+    from pnlforge.operators.joins import estimated_size_bytes
+
+    size = estimated_size_bytes(Sources(spark, sf001).raw("fx_rates"))
+    assert size is not None and 0 < size < 1_000_000
