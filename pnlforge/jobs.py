@@ -40,6 +40,7 @@ def posted_lines_eur(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def posted_lines_divide_quote(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Posted lines converted by dividing by the units-per-EUR rate (6 places, half-up)."""
     return _lines(spark, source_dir, "divide").select(
         "ledger_id", "salesforce_customer_id", "transaction_currency", "ledger_date",
         "amount_original_currency", "rate_to_eur", "amount_eur",
@@ -74,178 +75,220 @@ def forecast_backtest(spark, source_dir):
 
 
 def pnl_monthly_by_entity_territory(spark, source_dir):
+    """Monthly revenue, expense and net in EUR by entity and territory."""
     return reports.pnl_monthly_by_entity_territory(_fact(spark, source_dir))
 
 
 def pnl_headline(spark, source_dir):
+    """One-row summary of the fact: rows, month range, revenue, expense, net, margin."""
     return reports.pnl_headline(_fact(spark, source_dir))
 
 
 def pnl_monthly_trend(spark, source_dir):
+    """Revenue, expense, net, margin and ledger lines per month."""
     return reports.pnl_monthly_trend(_fact(spark, source_dir))
 
 
 def pnl_by_entity(spark, source_dir):
+    """P&L, margin and net rank per legal entity."""
     return reports.pnl_by_entity(_fact(spark, source_dir))
 
 
 def pnl_by_territory(spark, source_dir):
+    """P&L, margin and net rank per sales territory."""
     return reports.pnl_by_territory(_fact(spark, source_dir))
 
 
 def pnl_by_business_unit(spark, source_dir):
+    """P&L, margin, net rank and expense-to-revenue ratio per business unit."""
     return reports.pnl_by_business_unit(_fact(spark, source_dir))
 
 
 def pnl_by_consolidation_group(spark, source_dir):
+    """P&L, margin and net rank per consolidation group (no eliminations)."""
     return reports.pnl_by_consolidation_group(_fact(spark, source_dir))
 
 
 def pnl_by_ix_code(spark, source_dir):
+    """P&L, margin, net rank and fact rows per intercompany code."""
     return reports.pnl_by_ix_code(_fact(spark, source_dir))
 
 
 def pnl_entity_territory_pivot(spark, source_dir):
+    """Net EUR with one row per entity and one column per territory."""
     return reports.pnl_pivot(_fact(spark, source_dir))
 
 
 def fact_grain_profile(spark, source_dir):
+    """Fact rows by the number of ledger lines they hold, with their share."""
     return reports.grain_profile(_fact(spark, source_dir))
 
 
 def crm_coverage(spark, source_dir):
+    """Fact rows and revenue matched to a CRM customer versus unmatched."""
     return reports.crm_coverage(_fact(spark, source_dir))
 
 
 def top_customers(spark, source_dir):
+    """The ten CRM customers with the highest net, with name and country."""
     return reports.top_customers(_fact(spark, source_dir), Sources(spark, source_dir).salesforce_customers)
 
 
 def customer_concentration(spark, source_dir):
+    """Largest customer's share of matched revenue; mean revenue per matched row."""
     return reports.customer_concentration(_fact(spark, source_dir))
 
 
 def pnl_month_over_month(spark, source_dir):
+    """Change in net and margin from the month before; peak and trough months."""
     return reports.pnl_month_over_month(_fact(spark, source_dir))
 
 
 def margin_gap_by_territory(spark, source_dir):
+    """Each territory's margin minus the overall margin, in points."""
     return reports.margin_gap(_fact(spark, source_dir), "territory_id")
 
 
 def pnl_drilldown_gl_account(spark, source_dir):
+    """P&L by GL account, manual and adjustment flags and month, from the line model."""
     return reports.pnl_drilldown(
         _lines(spark, source_dir), ["gl_account_id", "is_manual", "is_adjustment_entry"]
     )
 
 
 def pnl_ytd_cumulative(spark, source_dir):
+    """Monthly and year-to-date net per entity."""
     return reports.pnl_ytd_cumulative(_fact(spark, source_dir))
 
 
 def pnl_rolling_three_month(spark, source_dir):
+    """Rolling three-month revenue and net per territory."""
     return reports.pnl_rolling_three_month(_fact(spark, source_dir))
 
 
 def pnl_rollup_subtotals(spark, source_dir):
+    """P&L with entity / territory / business-unit subtotals and a grand total."""
     return reports.pnl_rollup_subtotals(_fact(spark, source_dir))
 
 
 def manual_adjustment_share(spark, source_dir):
+    """Share of manual and adjustment lines in the P&L per entity and month."""
     return reports.manual_adjustment_share(_lines(spark, source_dir))
 
 
 def currency_exposure_monthly(spark, source_dir):
+    """P&L revenue and expense per transaction currency and month, original and EUR."""
     return reports.currency_exposure_monthly(_lines(spark, source_dir))
 
 
 def balance_sheet_activity(spark, source_dir):
+    """Posted balance-sheet movements per GL account and month."""
     return reports.balance_sheet_activity(_lines(spark, source_dir))
 
 
 def ix_category_by_group(spark, source_dir):
+    """P&L by consolidation group and intercompany-code category."""
     return reports.ix_category_by_group(_fact(spark, source_dir), Sources(spark, source_dir).raw("ix_codes"))
 
 
 def inactive_ix_code_usage(spark, source_dir):
+    """P&L booked on intercompany codes marked inactive."""
     return reports.inactive_ix_code_usage(_fact(spark, source_dir), Sources(spark, source_dir).raw("ix_codes"))
 
 
 def customer_monthly_top3(spark, source_dir):
+    """The three CRM customers with the most revenue per territory and month."""
     return reports.customer_monthly_top3(_fact(spark, source_dir))
 
 
 def customer_activity_changes(spark, source_dir):
+    """Active, new and lost CRM customers per month."""
     return reports.customer_activity_changes(_fact(spark, source_dir))
 
 
 def deleted_customer_revenue(spark, source_dir):
+    """P&L still booked to CRM customers marked deleted."""
     return reports.deleted_customer_revenue(_fact(spark, source_dir), Sources(spark, source_dir).salesforce_customers)
 
 
 def revenue_per_capacity(spark, source_dir):
+    """Revenue per room of CRM capacity for each customer with P&L activity."""
     return reports.revenue_per_capacity(_fact(spark, source_dir), Sources(spark, source_dir).salesforce_customers)
 
 
 def pnl_by_customer_country(spark, source_dir):
+    """P&L and margin by the customer's CRM billing country."""
     return reports.pnl_by_customer_country(_fact(spark, source_dir), Sources(spark, source_dir).salesforce_customers)
 
 
 # --- checks and controls --------------------------------------------------
 
 def null_profile(spark, source_dir):
+    """Row and NULL counts per column of every raw source table."""
     src = Sources(spark, source_dir)
     names = list(schemas.SOURCES) + ["landing_batches"]
     return controls.null_profile({n: src.raw(n) for n in names})
 
 
 def source_contract_violations(spark, source_dir):
+    """Rows the typed tables would refuse: NULL keys, over-long text, bad ERP UUIDs."""
     return controls.source_contract_violations(Sources(spark, source_dir))
 
 
 def fact_grain_duplicates(spark, source_dir):
+    """Control: grain values occurring more than once in the fact (none expected)."""
     return controls.fact_grain_duplicates(_fact(spark, source_dir))
 
 
 def unconverted_lines(spark, source_dir):
+    """Posted lines left without an EUR amount (missing rate or amount)."""
     return controls.unconverted_lines(_lines(spark, source_dir))
 
 
 def duplicate_ledger_content(spark, source_dir):
+    """Possible double postings: distinct lines identical except for the id."""
     return controls.duplicate_ledger_content(Sources(spark, source_dir).ledger)
 
 
 def duplicate_keys(spark, source_dir):
+    """Key values occurring more than once in the raw tables."""
     return controls.duplicate_keys(Sources(spark, source_dir))
 
 
 def unexpected_status_values(spark, source_dir):
+    """Journal statuses and account types outside their accepted lists."""
     return controls.unexpected_status_values(Sources(spark, source_dir))
 
 
 def fx_duplicate_rates(spark, source_dir):
+    """Month and currency pairs with more than one rate row."""
     return controls.fx_duplicate_rates(Sources(spark, source_dir).fx_rates)
 
 
 def posted_lines_fanout(spark, source_dir):
+    """Control: the line model has one row per posted ledger line."""
     src = Sources(spark, source_dir)
     return controls.posted_lines_fanout(src, models.posted_lines_eur(src))
 
 
 def pnl_reconciliation(spark, source_dir):
+    """Control: the fact's revenue plus expense equals the P&L lines' EUR total."""
     lines = _lines(spark, source_dir)
     return controls.pnl_reconciliation(lines, models.pnl_monthly(lines))
 
 
 def duplicate_erp_accounts(spark, source_dir):
+    """Account numbers carried by several ERP customer records."""
     return controls.duplicate_erp_accounts(Sources(spark, source_dir).business_central_customers)
 
 
 def orphan_references(spark, source_dir):
+    """Loaded lines whose journal, GL account or dimension value has no parent row."""
     return controls.orphan_references(Sources(spark, source_dir))
 
 
 def check_suite(spark, source_dir):
+    """All declared checks and controls as one table of failure counts."""
     from pnlforge.plans.suite import check_suite as run
 
     return run(Sources(spark, source_dir))
@@ -254,59 +297,71 @@ def check_suite(spark, source_dir):
 # --- journals, FX, customers, dimensions -----------------------------------
 
 def journal_totals(spark, source_dir):
+    """Per journal: status, posting time, line count and EUR total."""
     src = Sources(spark, source_dir)
     return journals.journal_totals(src.ledger, src.journal_entries, src.fx_rates)
 
 
 def journal_posting_lag(spark, source_dir):
+    """Days from ledger date to posting, by posting month and poster."""
     src = Sources(spark, source_dir)
     return journals.journal_posting_lag(src.ledger, src.journal_entries)
 
 
 def unposted_backlog_by_month(spark, source_dir):
+    """EUR held in journals not posted, by month, entity and status."""
     src = Sources(spark, source_dir)
     return journals.unposted_backlog_by_month(src.ledger, src.journal_entries, src.fx_rates)
 
 
 def journal_status_conflicts(spark, source_dir):
+    """Journals sent more than once with different statuses."""
     return journals.journal_status_conflicts(Sources(spark, source_dir).raw_in_file_order("journal_entries"))
 
 
 def lines_by_journal_status(spark, source_dir):
+    """Loaded lines whose journal is unposted or in error."""
     src = Sources(spark, source_dir)
     return journals.lines_by_journal_status(src.ledger, src.journal_entries)
 
 
 def fx_rate_changes(spark, source_dir):
+    """Month-over-month change of each currency's rate."""
     return fx.fx_rate_changes(Sources(spark, source_dir).fx_rates)
 
 
 def fx_coverage_gaps(spark, source_dir):
+    """Month-by-currency grid over the ledger's months, flagging cells without a rate."""
     src = Sources(spark, source_dir)
     return fx.fx_coverage_gaps(src.ledger, src.fx_rates)
 
 
 def fx_impact_constant_currency(spark, source_dir):
+    """Revenue at this month's versus last month's rates, per currency."""
     src = Sources(spark, source_dir)
     return fx.fx_impact_constant_currency(models.posted_lines_eur(src), src.fx_rates)
 
 
 def erp_only_customers(spark, source_dir):
+    """ERP customer records whose account number has no CRM record."""
     src = Sources(spark, source_dir)
     return customers.erp_only_customers(src.business_central_customers, src.salesforce_customers)
 
 
 def crm_erp_country_mismatch(spark, source_dir):
+    """CRM and ERP records of one account number that disagree on the country."""
     src = Sources(spark, source_dir)
     return customers.crm_erp_country_mismatch(src.salesforce_customers, src.business_central_customers)
 
 
 def customer_identity_clusters(spark, source_dir):
+    """CRM records, ERP records and account numbers grouped into customers."""
     src = Sources(spark, source_dir)
     return customers.customer_identity_clusters(src.salesforce_customers, src.business_central_customers)
 
 
 def derive_dimension_members(spark, source_dir):
+    """Distinct members of the five dimensions as used by the ledger."""
     return dimensions.derive_dimension_members(Sources(spark, source_dir).ledger)
 
 
@@ -329,6 +384,7 @@ def add_missing_dimension_members(spark, source_dir):
 
 
 def territory_enrichment(spark, source_dir):
+    """Region, country group and description for every territory the ledger uses."""
     src = Sources(spark, source_dir)
     return dimensions.territory_enrichment(src.ledger, src.raw("territories"))
 
@@ -336,18 +392,22 @@ def territory_enrichment(spark, source_dir):
 # --- analytics ------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark, source_dir):
+    """Approximate distinct customer accounts per ledger month."""
     return analytics.approx_distinct_customers_by_month(Sources(spark, source_dir).ledger)
 
 
 def approx_line_amount_quantiles(spark, source_dir):
+    """Approximate p50, p90 and p99 of EUR line amounts per account type."""
     return analytics.approx_line_amount_quantiles(_lines(spark, source_dir))
 
 
 def audit_sample_by_entity(spark, source_dir):
+    """Stratified 1% sample of posted P&L lines per entity, seeded."""
     return analytics.audit_sample_by_entity(_lines(spark, source_dir))
 
 
 def ledger_line_anomalies(spark, source_dir):
+    """Robust z-scores of posted lines within their customer, account and currency."""
     return analytics.ledger_line_anomalies(_lines(spark, source_dir))
 
 
@@ -360,6 +420,7 @@ def journal_error_model(spark, source_dir):
 
 
 def net_revenue_forecast(spark, source_dir):
+    """Next month's revenue and net per entity and territory (linear trend)."""
     return analytics.net_revenue_forecast(_fact(spark, source_dir))
 
 
@@ -400,29 +461,35 @@ def load_landing_batches(spark, source_dir):
 
 
 def quarantined_landing_records(spark, source_dir):
+    """Landing batches and ledger records refused by the load, with reasons."""
     parsed = landing.parse_batches(_batches(spark, source_dir))
     q = landing.quarantine(parsed, ("ledger",))
     return q.select("batch_id", "record_index", "record_id", "reason")
 
 
 def landing_batch_profile(spark, source_dir):
+    """Per landing file: validity, record counts per kind, repeats of its file name."""
     return landing.landing_batch_profile(_batches(spark, source_dir))
 
 
 def landing_json_keys(spark, source_dir, path: tuple[str, ...] = ()):
+    """Keys (or array indexes) under a JSON path of every landing document."""
     return json_keys(_batches(spark, source_dir), "payload", list(path), "batch_id")
 
 
 def landing_json_keys_ledger_lines(spark, source_dir):
+    """Array indexes under ledger.lines of every landing document."""
     return landing_json_keys(spark, source_dir, ("ledger", "lines"))
 
 
 def landing_json_path(spark, source_dir, segments: tuple[str, ...] = ("ledger", "lines", "0", "amount")):
+    """The value at a JSON path of every landing document (NULL when absent)."""
     b = _batches(spark, source_dir)
     return b.select("batch_id", json_value(F.col("payload"), list(segments)).alias("value"))
 
 
 def export_landing_json(spark, source_dir):
+    """Each source table written as JSON records, one data set per table."""
     src = Sources(spark, source_dir)
     out = new_run_dir(spark, "export")
     sinks.export_json({n: src.raw(n) for n in schemas.SOURCES}, out)
@@ -456,6 +523,7 @@ def refresh_pnl_monthly_incremental(spark, source_dir):
 
 
 def pnl_snapshot_diff(spark, source_dir):
+    """Fact rows added, removed or changed by applying the landing batches."""
     src = Sources(spark, source_dir)
     before = models.pnl_monthly(models.posted_lines_eur(src))
     result = _load(spark, source_dir, new_run_dir(spark, "snapshot"))
@@ -464,12 +532,14 @@ def pnl_snapshot_diff(spark, source_dir):
 
 
 def stream_landing_batches(spark, source_dir):
+    """Landing files ingested as a stream; returns the resulting ledger."""
     out = new_run_dir(spark, "stream-landing")
     land, pattern = landing_stream.landing_source(spark, source_dir)
     return landing_stream.stream_landing_batches(spark, source_dir, land, out, pattern)
 
 
 def stream_pnl_monthly(spark, source_dir):
+    """The fact kept current while landing files stream in."""
     out = new_run_dir(spark, "stream-pnl")
     land, pattern = landing_stream.landing_source(spark, source_dir)
     return landing_stream.stream_pnl_monthly(spark, source_dir, land, out, pattern)
