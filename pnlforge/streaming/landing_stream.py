@@ -90,8 +90,12 @@ def landing_source(spark: SparkSession, source_dir: str) -> tuple[str, str | Non
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, pattern: str | None = "landing_batches*.parquet",
-                   max_files: int | None = None) -> DataFrame:
-    """Landing rows as a file stream: Parquet files in ``landing_dir`` (matching ``pattern``)."""
+                   max_files: int | None = 100) -> DataFrame:
+    """Landing rows as a file stream: Parquet files in ``landing_dir`` (matching ``pattern``).
+
+    At most ``max_files`` new files go into one micro-batch, which bounds
+    the work of each batch when a backlog of files is waiting.
+    """
     reader = spark.readStream.schema(schemas.LANDING_BATCHES)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -100,7 +104,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, pattern: str | None =
     return reader.parquet(landing_dir)
 
 
-def _stream(spark: SparkSession, landing_dir: str, out: str, handler, max_files: int | None = None,
+def _stream(spark: SparkSession, landing_dir: str, out: str, handler, max_files: int | None = 100,
             pattern: str | None = "landing_batches*.parquet"):
     stream = landing_stream(spark, landing_dir, pattern, max_files=max_files)
     return (
