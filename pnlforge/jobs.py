@@ -500,6 +500,21 @@ def export_landing_json(spark, source_dir):
     return parts
 
 
+def _new_rows(src: Sources, loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Rows a load added to each keyed table (keys absent from the stored load)."""
+    return {
+        t: loaded[t].join(src.loaded(t).select(schemas.KEYS[t]), schemas.KEYS[t], "left_anti")
+        for t in ("ledger", "journal_entries", "salesforce_customers")
+    }
+
+
+def _stored_tables(src: Sources) -> TableSet:
+    return TableSet(src.spark, {
+        "ledger": src.ledger, "journal_entries": src.journal_entries, "fx_rates": src.fx_rates,
+        "salesforce_customers": src.salesforce_customers, "accounts": src.accounts,
+    })
+
+
 def refresh_pnl_monthly_incremental(spark, source_dir):
     """Store the fact of the stored tables, load the landing batches, then
     replace only the fact months the load touched."""
@@ -511,24 +526,31 @@ def refresh_pnl_monthly_incremental(spark, source_dir):
     write_load(result, out)
     loaded = {t: spark.read.parquet(f"{out}/{t}") for t in landing.LANDING_PATHS}
     tables = TableSet(spark, {**loaded, "accounts": src.accounts})
-    new_rows = {
-        t: loaded[t].join(src.loaded(t).select(schemas.KEYS[t]), schemas.KEYS[t], "left_anti")
-        for t in ("ledger", "journal_entries", "salesforce_customers")
-    }
-    new_rates = result.accepted["fx_rates"]
-    months = refresh.affected_months(tables.ledger, new_rows["ledger"], new_rows["journal_entries"],
-                                     new_rows["salesforce_customers"], new_rates)
+    new = _new_rows(src, loaded)
+    months = refresh.affected_months(tables.ledger, new["ledger"], new["journal_entries"],
+                                     new["salesforce_customers"], result.accepted["fx_rates"])
     refresh.refresh_fact(tables, months, fact_path)
     return refresh.read_fact(spark, fact_path)
 
 
 def pnl_snapshot_diff(spark, source_dir):
-    """Fact rows added, removed or changed by applying the landing batches."""
+    """Fact rows added, removed or changed by applying the landing batches.
+
+    Only the months the load can have changed are rebuilt, before and
+    after; every other month is identical by construction.
+    """
     src = Sources(spark, source_dir)
-    before = models.pnl_monthly(models.posted_lines_eur(src))
-    result = _load(spark, source_dir, new_run_dir(spark, "snapshot"))
-    after = models.pnl_monthly(models.posted_lines_eur(TableSet(spark, {**result.tables, "accounts": src.accounts})))
-    return refresh.snapshot_diff(before, after)
+    out = new_run_dir(spark, "snapshot")
+    result = _load(spark, source_dir, out)
+    after = TableSet(spark, {**result.tables, "accounts": src.accounts})
+    new = _new_rows(src, result.tables)
+    refresh.affected_months(after.ledger, new["ledger"], new["journal_entries"],
+                            new["salesforce_customers"], result.accepted["fx_rates"]
+                            ).write.mode("overwrite").parquet(f"{out}/_months")
+    months = spark.read.parquet(f"{out}/_months")
+    return refresh.snapshot_diff(
+        refresh.fact_for_months(_stored_tables(src), months), refresh.fact_for_months(after, months)
+    )
 
 
 def stream_landing_batches(spark, source_dir):
