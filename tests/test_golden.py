@@ -121,3 +121,18 @@ def test_adding_missing_members_twice_adds_nothing(spark):
     extended = dimensions.with_added_members(dims, added)
     assert dimensions.missing_dimension_members(s.ledger, extended).count() == 0
     assert extended["territories"].where("territory = 'AT'").first()["region"] is None
+
+
+def test_check_suite_counts_planted_faults(spark):
+    t = golden_tables()
+    t["fx_rates"].append(("2026-02", "USD", 1.08))
+    t["journal_entries"][1] = ("J2", "BC", "user", "draft", dt.datetime(2026, 3, 31))
+    src = write_tables(spark, t)
+    got = {(r["model"], r["check_name"], r["column_name"]): r["failures"] for r in jobs.check_suite(spark, src).collect()}
+    assert got[("stg_fx_rates", "fx_rates_unique_month_currency", None)] == 1
+    assert got[("int_ledger_posted_eur", "no_fanout", None)] == 1
+    assert got[("int_ledger_posted_eur", "unique", "ledger_id")] == 1
+    assert got[("stg_journal_entries", "accepted_values", "journal_status")] == 1
+    assert got[("fct_pnl_monthly", "reconciles_to_ledger", None)] == 0
+    assert got[("stg_ledger", "relationships:stg_journal_entries", "journal_id")] == 0
+    assert got[("int_ledger_posted_eur", "not_null", "amount_eur")] == 0
