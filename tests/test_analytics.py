@@ -120,3 +120,13 @@ def test_journal_error_model_scores_unposted(spark, sf001):
     assert out and all(0.0 <= r["error_probability"] <= 1.0 for r in out)
     assert all(r["status"] == "unposted" for r in out)
     assert out[0]["holdout_auc"] is None or 0.0 <= out[0]["holdout_auc"] <= 1.0
+
+
+def test_backtest_recovers_a_linear_series(spark):
+    rows = [("E", "T", dt.date(2025, m, 1), float(50 * m), float(5 * m)) for m in range(1, 9)]
+    fact = spark.createDataFrame(rows, "entity_id string, territory_id string, pnl_month date, revenue_eur double, net_eur double")
+    fact = fact.select("entity_id", "territory_id", "pnl_month", F.col("revenue_eur").cast("decimal(38,6)").alias("revenue_eur"),
+                       F.col("net_eur").cast("decimal(38,6)").alias("net_eur"))
+    r = analytics.forecast_backtest(fact).first()
+    assert r["forecast_month"] == dt.date(2025, 8, 1)
+    assert float(r["revenue_forecast_eur"]) == float(r["actual_revenue_eur"]) == 400.0
