@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pnlforge.llm.contamination import find_contamination
+from pnlforge.llm.jaccard_join import similar_documents
 from pnlforge.llm.language import fit_languages, identify_languages
 from pnlforge.llm.mixing import mix_sources
 from pnlforge.llm.pii import find_personal_data
@@ -62,3 +63,8 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     counted = count_tokens(read_table(spark, source_dir, "documents").select("doc_id", "text"), path)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return counted.select("doc_id", n_bytes.alias("n_bytes"), "tokens.*")
+
+
+def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that links of at least 85 % shingle similarity connect."""
+    return similar_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -65,25 +66,28 @@ def choose_paths(nodes: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     # `up` is the ancestor reached so far; steps and total cover the way to it, without it.
     reach = stored(content.select("tree_id", "node_id", "score").join(linked, ["tree_id", "node_id"], "left")
                    .select("tree_id", "node_id", "up", F.lit(1).alias("steps"), F.col("score").alias("total")))
-    jumps = []
+    # Nodes that have reached a root are set aside; only the others take part in further rounds.
+    jumps, done, climbing = [], [reach.where("up is null")], reach.where("up is not null")
     rounds = max(1, reach.count()).bit_length() + 1
-    while len(jumps) < rounds and not reach.where("up is not null").isEmpty():
-        jumps.append(reach.where("up is not null").select("tree_id", "node_id", "up"))
-        far = reach.select("tree_id", F.col("node_id").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"),
-                           F.col("total").alias("_total"))
-        reach = stored(reach.join(far, ["tree_id", "up"], "left").select(
-            "tree_id", "node_id", F.col("_up").alias("up"),
-            (F.col("steps") + F.coalesce("_steps", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("_total", F.lit(0.0))).alias("total")))
+    while len(jumps) < rounds and not climbing.isEmpty():
+        jumps.append(climbing.select("tree_id", "node_id", "up"))
+        known = reduce(DataFrame.unionByName, [*done, climbing]).select(
+            "tree_id", F.col("node_id").alias("up"), F.col("up").alias("_up"), F.col("steps").alias("_steps"), F.col("total").alias("_total"))
+        reach = stored(climbing.join(known, ["tree_id", "up"]).select(
+            "tree_id", "node_id", F.col("_up").alias("up"), (F.col("steps") + F.col("_steps")).alias("steps"),
+            (F.col("total") + F.col("_total")).alias("total")))
+        done.append(reach.where("up is null"))
+        climbing = reach.where("up is not null")
+    rooted = reduce(DataFrame.unionByName, done)
     replied = linked.select("tree_id", F.col("up").alias("node_id")).distinct()
     best = Window.partitionBy("tree_id").orderBy(F.desc(F.col("total") / F.col("steps")), "node_id")
-    chosen = (reach.where("up is null").join(replied, ["tree_id", "node_id"], "left_anti")
+    chosen = (rooted.join(replied, ["tree_id", "node_id"], "left_anti")
               .withColumn("path", F.row_number().over(best)).where(F.col("path") <= paths_per_tree)
               .select("tree_id", "path", "node_id"))
     for jump in reversed(jumps):
         chosen = (chosen.join(jump, ["tree_id", "node_id"], "left")
                   .select("tree_id", "path", F.explode(F.array_compact(F.array("node_id", "up"))).alias("node_id")))
-    return (chosen.join(reach.select("tree_id", "node_id", F.col("steps").alias("depth")), ["tree_id", "node_id"])
+    return (chosen.join(rooted.select("tree_id", "node_id", F.col("steps").alias("depth")), ["tree_id", "node_id"])
             .join(content.select("tree_id", "node_id", "role", "text"), ["tree_id", "node_id"])
             .select("tree_id", "path", "depth", "role", "text"))
 
