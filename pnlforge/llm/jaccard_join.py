@@ -108,17 +108,12 @@ def _shared_counts(docs: DataFrame, shingle_words: int) -> DataFrame:
             yield flush(ids, sets)
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = ["slice", "at", "doc_id", "n", "fp1", "fp2", "shared"]
         parts: dict[int, list[tuple[int, bytes, bytes]]] = {}
         for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.tokens is not None:
-                    parts.setdefault(row.bucket, []).append((row.slice, row.tokens, row.owner))
-                    continue
-                ids = np.frombuffer(row.doc_id, dtype=np.int64)
-                fp = np.frombuffer(row.fp, dtype=np.int64).reshape(-1, 2)
-                yield pd.DataFrame(dict(zip(names, (row.slice, np.arange(len(ids)), ids, np.frombuffer(row.n, dtype=np.int64),
-                                                    fp[:, 0], fp[:, 1], np.frombuffer(row.shared, dtype=np.int64)), strict=True)))
+            heads = batch["tokens"].isna()
+            yield batch.loc[heads, ["slice", "doc_id", "n", "fp", "shared"]].assign(owner=None)
+            for row in batch[~heads].itertuples(index=False):
+                parts.setdefault(row.bucket, []).append((row.slice, row.tokens, row.owner))
         while parts:
             _, own = parts.popitem()
             tokens = np.concatenate([_unpacked(t) for _, t, _ in own])
@@ -126,17 +121,31 @@ def _shared_counts(docs: DataFrame, shingle_words: int) -> DataFrame:
             part = np.repeat(np.arange(len(own)), [len(w) // 2 for *_, w in own])
             order = np.argsort(tokens, kind="stable")
             equal = tokens[order][1:] == tokens[order][:-1]
-            hit = order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))]
+            hit = np.sort(order[np.concatenate((equal, [False])) | np.concatenate(([False], equal))])
             hit = hit[owner[hit] != _KNOWN]
-            codes, counts = np.unique(part[hit] * 65536 + owner[hit].astype(np.int64), return_counts=True)
-            slices = np.array([s for s, *_ in own])
-            yield pd.DataFrame({"slice": slices[codes >> 16], "at": codes & 0xFFFF, "doc_id": None, "n": None, "fp1": None,
-                                "fp2": None, "shared": counts}).astype({c: "Int64" for c in names[2:6]})
+            found = np.split(owner[hit], np.searchsorted(part[hit], np.arange(1, len(own))))
+            yield pd.DataFrame([(name, None, None, None, None, w.tobytes()) for (name, *_), w in zip(own, found, strict=True) if len(w)],
+                               columns=["slice", "doc_id", "n", "fp", "shared", "owner"])
+
+    def add_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        heads, more = [], {}
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                if row.owner is None:
+                    heads.append(row)
+                else:
+                    counts = more.setdefault(row.slice, np.zeros(SLICE_DOCS, dtype=np.int32))
+                    counts += np.bincount(np.frombuffer(row.owner, dtype=np.uint16), minlength=SLICE_DOCS).astype(np.int32)
+        for row in heads:
+            ids, n, shared = (np.frombuffer(x, dtype=np.int64) for x in (row.doc_id, row.n, row.shared))
+            fp = np.frombuffer(row.fp, dtype=np.int64).reshape(-1, 2)
+            if row.slice in more:
+                shared = shared + more[row.slice][:len(ids)]
+            yield pd.DataFrame({"doc_id": ids, "n": n, "fp1": fp[:, 0], "fp2": fp[:, 1], "shared": shared})
 
     packed = docs.select("doc_id", "text").mapInPandas(cut, schema).repartitionById(buckets, F.col("bucket"))
-    counted = packed.mapInPandas(compare, "slice long, at long, doc_id long, n long, fp1 long, fp2 long, shared long")
-    return counted.groupBy("slice", "at").agg(*[F.max(c).alias(c) for c in ("doc_id", "n", "fp1", "fp2")],
-                                              F.sum("shared").alias("shared")).drop("slice", "at")
+    counted = packed.mapInPandas(compare, "slice long, doc_id binary, n binary, fp binary, shared binary, owner binary")
+    return counted.repartition("slice").mapInPandas(add_up, "doc_id long, n long, fp1 long, fp2 long, shared long")
 
 
 def _prefix_postings(sets: list[np.ndarray], percent: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

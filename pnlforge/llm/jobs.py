@@ -11,11 +11,13 @@ from pnlforge.llm.contamination import find_contamination
 from pnlforge.llm.jaccard_join import similar_documents
 from pnlforge.llm.language import fit_languages, identify_languages
 from pnlforge.llm.mixing import mix_sources
+from pnlforge.llm.passages import repeated_passages
 from pnlforge.llm.pii import find_personal_data
 from pnlforge.llm.reply_trees import choose_paths, format_paths, summarise, thread_nodes
 from pnlforge.llm.secret_scan import find_secrets
 from pnlforge.llm.tables import read_table
 from pnlforge.llm.token_counts import count_tokens
+from pnlforge.llm.vector_search import nearest_vectors
 
 
 def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -68,3 +70,13 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_document_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that links of at least 85 % shingle similarity connect."""
     return similar_documents(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_vectors(read_table(spark, source_dir, "embeddings"), "vec_id % 20 = 0")
+
+
+def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passages of 50 words and more that documents share with earlier ones."""
+    return repeated_passages(read_table(spark, source_dir, "documents"))
