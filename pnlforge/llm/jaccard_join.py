@@ -35,7 +35,7 @@ PERCENT = 85
 #: Shingles that a task sorts at once when it looks for shared ones.
 SLICE_SHINGLES, SLICE_DOCS = 1_000_000, 60_000
 #: Families with more documents are compared in pairs of blocks, each in a task of its own.
-BLOCK_DOCS = 4_000
+BLOCK_DOCS = 1_000
 #: Further global orders that a pair has to pass.
 ORDER_SEEDS = (0x51ED270B1, 0xC2B2AE3D27)
 #: Marks a shingle whose document already knows that it is shared.
@@ -156,7 +156,8 @@ def _prefix_postings(sets: list[np.ndarray], percent: int, seed: int) -> tuple[n
 
 def _postings(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     _, ids = np.unique(np.concatenate(sets), return_inverse=True)
-    return ids, np.repeat(np.arange(len(sets)), [len(s) for s in sets]), np.cumsum([0, *map(len, sets)])
+    docs = np.repeat(np.arange(len(sets), dtype=np.int32), [len(s) for s in sets])
+    return ids.astype(np.int32), docs, np.cumsum([0, *map(len, sets)])
 
 
 def similar_groups(sets: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
