@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pnlforge.llm.shingles import mix, shingle_hashes
-from pnlforge.llm.tables import broadcast_rows, stored
+from pnlforge.llm.tables import broadcast_rows, in_short_batches, stored
 from pnlforge.operators.graph import connected_components
 
 SHINGLE_WORDS = 4
@@ -202,7 +202,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     Jaccard similarity is at least ``percent`` hundredths; ``component_id`` is
     the smallest id that links lead to. Documents without words are alone.
     """
-    counted = stored(_shared_counts(docs, shingle_words))
+    counted = stored(_shared_counts(in_short_batches(docs), shingle_words))
     classes = stored(counted.where("n > 0").groupBy("fp1", "fp2", "n").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("members"), F.max("shared").alias("shared")))
     candidates = stored(classes.where(F.col("shared") * 100 >= F.col("n") * percent).select("first_id", "n"))

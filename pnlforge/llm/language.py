@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pnlforge.llm.tables import in_short_batches
+
 UNKNOWN = "und"
 BINS = 1 << 16
 #: The model is fitted on about this many labelled texts of each language.
@@ -94,7 +96,7 @@ def fit_languages(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGU
     language or without text are left out. Only trigram counts, at most 65,536
     per language, come to the driver.
     """
-    rows = labelled.where("lang is not null and text is not null")
+    rows = in_short_batches(labelled).where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return LanguageModel([], np.zeros((BINS, 0)))
@@ -135,4 +137,4 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         shares = [",".join(f"{k}:{v:.3f}" for k, v in sorted(found.items(), key=lambda x: -x[1])) for *_, found in rows]
         return pd.DataFrame({"lang": [r[0] for r in rows], "score": [r[1] for r in rows], "shares": shares})
 
-    return docs.withColumn("language", predict("text"))
+    return in_short_batches(docs).withColumn("language", predict("text"))

@@ -11,6 +11,16 @@ from pnlforge.session import checkpoint_root
 BROADCAST_ROWS = 1_000_000
 
 
+#: Texts handed to a Python worker at once. Workers stay alive and keep what they once needed.
+TEXTS_PER_BATCH = 1_000
+
+
+def in_short_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, with the session set to hand texts to Python in batches that fit beside the executor's heap."""
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_PER_BATCH)
+    return docs
+
+
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
 
