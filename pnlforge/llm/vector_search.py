@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pnlforge.llm.tables import stored
 
 PROJECTED = 8
-LEAF_POINTS = 64
+LEAF_POINTS = 512
 #: Probability that a closer vector has been met when the search stops.
 CONFIDENCE = 0.98
 #: Vectors under one tree, and queries that one task answers against them.
