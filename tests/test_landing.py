@@ -12,10 +12,12 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from pnlforge import jobs, schemas
 from pnlforge.plans import models, refresh
 from pnlforge.sources import landing
+from pnlforge.sources.jsonpath import is_json
 from pnlforge.sources.tables import Sources, TableSet
 from pnlforge.streaming import landing_stream
 from tests.builders import golden_tables, write_tables
@@ -193,3 +195,9 @@ def test_create_sources_is_create_if_absent(spark, tmp_path):
     assert sorted(first) == sorted(schemas.SOURCES)
     assert create_sources(spark, "gl_test", str(tmp_path / "wh")) == []
     assert spark.table("gl_test.ledger").schema == schemas.LEDGER
+
+
+def test_json_validity(spark):
+    docs = ['{"a": 1}', '{"a": 1} tail', '{"a": 1, "a": 2}', '{"a": ', "", None, "[1, 2]"]  # made-up documents, some corrupted on purpose
+    rows = spark.createDataFrame([(n, d) for n, d in enumerate(docs)], "n int, doc string")
+    assert [r[0] for r in rows.orderBy("n").select(is_json(F.col("doc"))).collect()] == [True, False, True, False, False, False, True]
