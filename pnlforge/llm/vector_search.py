@@ -25,6 +25,8 @@ LEAF_POINTS = 512
 CONFIDENCE = 0.98
 #: Vectors under one tree, and queries that one task answers against them.
 BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 4_096
+#: Vectors kept beyond those asked for: the query itself, and ties that rounding may put in another order.
+SPARE = 8
 
 
 def chi_square_quantile(probability: float, freedom: int) -> float:
@@ -61,28 +63,38 @@ class ProjectionTree:
         self.high = np.array([points[own].max(axis=0) for own in self.leaves])
         self.limit = chi_square_quantile(CONFIDENCE, PROJECTED)
 
-    def nearest(self, query: np.ndarray, count: int, leave_out: int = -1) -> np.ndarray:
-        """Places of at least the ``count`` vectors found nearest, all of those met."""
-        place = query @ self.projection[:-1]
-        gap = np.maximum(0, np.maximum(self.low - place, place - self.high))
-        bounds = (gap**2).sum(axis=1)
-        base = self.norm + float(query @ query)
-        met, scores = [], np.zeros(0)
-        for leaf in np.argsort(bounds, kind="stable"):
-            if len(scores) >= count:
-                scores = -np.partition(-scores, count - 1)[:count]
-                if bounds[leaf] > self.limit * max(0.0, base - 2 * scores[-1]):
-                    break
-            own = self.leaves[leaf]
-            own = own[own != leave_out]
-            met.append(own)
-            scores = np.concatenate((scores, self.vectors[own] @ query))
-        return np.concatenate(met) if met else np.zeros(0, dtype=int)
-
-
-def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    """Inner products in double precision, summed in the order of the components, so equal vectors score the same."""
-    return np.cumsum(vectors * query, axis=1)[:, -1]
+    def nearest(self, queries: np.ndarray, count: int) -> np.ndarray:
+        """Places of the ``count`` vectors found nearest to each query (rows), -1 where there are fewer.
+
+        All queries go through their leaves together, the nearest leaf first,
+        so that those which meet in a leaf are verified by one matrix product.
+        """
+        places = queries @ self.projection[:-1]
+        bounds = np.zeros((len(queries), len(self.leaves)))
+        for axis in range(PROJECTED):
+            place = places[:, axis, None]
+            bounds += np.maximum(0, np.maximum(self.low[:, axis] - place, place - self.high[:, axis])) ** 2
+        order = np.argsort(bounds, axis=1, kind="stable")
+        base = self.norm + (queries**2).sum(axis=1)
+        scores, found = np.full((len(queries), count), -np.inf), np.full((len(queries), count), -1)
+        searching = np.arange(len(queries))
+        for step in range(len(self.leaves)):
+            leaves = order[searching, step]
+            worst = scores[searching].min(axis=1)
+            going = bounds[searching, leaves] <= self.limit * np.maximum(0, base[searching] - 2 * worst)
+            searching, leaves = searching[going], leaves[going]
+            for leaf in np.unique(leaves):
+                own, rows = self.leaves[leaf], searching[leaves == leaf]
+                every = np.concatenate((scores[rows], queries[rows] @ self.vectors[own].T), axis=1)
+                best = np.argpartition(-every, count - 1, axis=1)[:, :count]
+                names = np.concatenate((found[rows], np.broadcast_to(own, (len(rows), len(own)))), axis=1)
+                scores[rows], found[rows] = np.take_along_axis(every, best, 1), np.take_along_axis(names, best, 1)
+        return found
+
+
+def inner_products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Inner products of rows in double precision, summed in the order of the components, so equal vectors score the same."""
+    return np.cumsum(vectors * others, axis=1)[:, -1]
 
 
 def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20) -> DataFrame:
@@ -109,20 +121,30 @@ def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20) -> DataF
         "vec_id", "embedding", "length", "other as mine", "mine as other")
 
     def search(own: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(queries):
-            ids, data = own["vec_id"].to_numpy(), np.stack(own["embedding"]).astype(np.float64)
-            tree, places = ProjectionTree(data), {v: n for n, v in enumerate(ids)}
-            for query_id, embedding in zip(queries["vec_id"], queries["embedding"], strict=True):
-                query = np.asarray(embedding, dtype=np.float64)
-                met = tree.nearest(query, count, places.get(query_id, -1))
-                rough = data[met] @ query
-                if len(met) > count:
-                    met = met[rough >= np.partition(rough, len(met) - count)[len(met) - count] - 1e-9 * (1 + np.abs(rough).max())]
-                exact = inner_products(data[met], query)
-                best = np.lexsort((ids[met], -exact))[:count]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[met][best], "score": exact[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        if not len(own) or not len(queries):
+            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+        own = own.sort_values("vec_id", ignore_index=True)
+        ids, data = own["vec_id"].to_numpy(), np.stack(own["embedding"]).astype(np.float64) + 0.0
+        # Equal vectors are searched once. Of their ids, the smallest count + 1 can be among the nearest.
+        _, first, kind = np.unique(data.view(np.dtype((np.void, data.shape[1] * 8))).ravel(), return_index=True, return_inverse=True)
+        members = np.argsort(kind, kind="stable")
+        starts = np.searchsorted(kind[members], np.arange(len(first) + 1))
+        sizes = np.minimum(np.diff(starts), count + 1)
+
+        asked, points = queries["vec_id"].to_numpy(), np.stack(queries["embedding"]).astype(np.float64)
+        near = ProjectionTree(data[first]).nearest(points, count + SPARE)
+        query, column = np.nonzero(near >= 0)
+        kinds = near[query, column]
+        score = inner_products(data[first[kinds]], points[query])
+        within = np.arange(sizes[kinds].sum()) - np.repeat(np.cumsum(sizes[kinds]) - sizes[kinds], sizes[kinds])
+        met = ids[members[np.repeat(starts[kinds], sizes[kinds]) + within]]
+        query, score = np.repeat(query, sizes[kinds]), np.repeat(score, sizes[kinds])
+        other = met != asked[query]
+        query, score, met = query[other], score[other], met[other]
+        order = np.lexsort((met, -score, query))
+        query = query[order]
+        best = np.arange(len(query)) - np.searchsorted(query, query) < count
+        return pd.DataFrame({"query_id": asked[query[best]], "vec_id": met[order][best], "score": score[order][best]})
 
     cell = ["length", "mine", "other"]
     found = stored(held.groupBy(*cell).cogroup(asked.groupBy(*cell)).applyInPandas(search, "query_id long, vec_id long, score double"))
