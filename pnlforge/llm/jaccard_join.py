@@ -34,8 +34,8 @@ SHINGLE_WORDS = 4
 PERCENT = 85
 #: Shingles that a task sorts at once when it looks for shared ones.
 SLICE_SHINGLES, SLICE_DOCS = 1_000_000, 60_000
-#: Families with more documents are compared in pairs of blocks, each in a task of its own.
-BLOCK_DOCS = 1_000
+#: Families with more documents or shingles are compared in pairs of blocks, each in a task of its own.
+BLOCK_DOCS, BLOCK_SHINGLES = 1_000, 1_000_000
 #: Further global orders that a pair has to pass.
 ORDER_SEEDS = (0x51ED270B1, 0xC2B2AE3D27)
 #: Marks a shingle whose document already knows that it is shared.
@@ -228,7 +228,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     nodes = near.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     families = stored(connected_components(nodes, near))
 
-    blocks = families.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK_DOCS)).alias("blocks"))
+    sized = families.join(broadcast_rows(candidates), F.col("node") == F.col("first_id"))
+    blocks = sized.groupBy("component").agg(
+        F.ceil(F.greatest(F.count("*") / F.lit(BLOCK_DOCS), F.sum("n") / F.lit(BLOCK_SHINGLES))).alias("blocks"))
     own = F.pmod(F.xxhash64("node"), F.col("blocks"))
     cells = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1),
                         lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")))
