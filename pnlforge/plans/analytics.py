@@ -3,11 +3,12 @@ a journal error model and a revenue forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pnlforge.functions import month_start, sum_or_null
+from pnlforge.operators.joins import broadcast_if_small
 from pnlforge.operators.sampling import stratified_sample
 from pnlforge.plans.models import pl_lines
 from pnlforge.schemas import MONEY
@@ -43,12 +44,20 @@ def audit_sample_by_entity(lines: DataFrame, fraction: float = 0.01, seed: int =
     )
 
 
+def _with_group(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the columns of each row's group, NULL keys included; small group tables are broadcast."""
+    renamed = groups.withColumnsRenamed({k: f"_g_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_g_{k}")) for k in keys]
+    return rows.join(broadcast_if_small(renamed), same, "inner").drop(*[f"_g_{k}" for k in keys])
+
+
 def ledger_line_anomalies(lines: DataFrame, threshold: float = 3.5, accuracy: int = 10000) -> DataFrame:
     """Robust z-score of each posted line against its (customer, account, currency) group.
 
     z = (amount - median) / (1.4826 x MAD), medians by percentile sketches
     computed with partial aggregation; a group's statistics are joined back
-    to its lines. Groups with fewer than 5 lines or zero spread get no score.
+    to its lines. NULL is a group value. Groups with fewer than 5 lines or
+    zero spread get no score.
     """
     keys = ["customer_account_id", "gl_account_id", "transaction_currency"]
     base = lines.select("ledger_id", *keys, "ledger_date",
@@ -58,9 +67,9 @@ def ledger_line_anomalies(lines: DataFrame, threshold: float = 3.5, accuracy: in
         F.percentile_approx("amount", 0.5, accuracy).alias("group_median"),
         F.count(F.lit(1)).alias("group_lines"),
     )
-    dev = base.join(med, keys, "inner").withColumn("_dev", F.abs(F.col("amount") - F.col("group_median")))
+    dev = _with_group(base, med, keys).withColumn("_dev", F.abs(F.col("amount") - F.col("group_median")))
     mad = dev.groupBy(*keys).agg(F.percentile_approx("_dev", 0.5, accuracy).alias("group_mad"))
-    scored = dev.join(mad, keys, "inner")
+    scored = _with_group(dev, mad, keys)
     spread = F.col("group_mad") * F.lit(1.4826)
     z = F.when((F.col("group_lines") >= 5) & (spread > 0), (F.col("amount") - F.col("group_median")) / spread)
     return scored.select(
@@ -173,60 +182,66 @@ def score_journals(model, features: DataFrame, auc: float | None = None) -> Data
     )
 
 
-def net_revenue_forecast(fact: DataFrame, history: int = 12) -> DataFrame:
+SERIES = ["entity_id", "territory_id"]
+
+
+def _monthly_series(fact: DataFrame) -> DataFrame:
+    """Revenue and net per series and month; ``_m`` numbers the months. Rows without a month are left out."""
+    return fact.where(F.col("pnl_month").isNotNull()).groupBy(*SERIES, "pnl_month").agg(
+        sum_or_null("revenue_eur").alias("rev"), sum_or_null("net_eur").alias("net")
+    ).withColumn("_m", _month_number("pnl_month"))
+
+
+def _month_number(month: str) -> Column:
+    return F.year(month) * 12 + F.month(month)
+
+
+def _trend(value: Column, name: str) -> list[Column]:
+    """Aggregates for the least-squares line of a value over the months that have one."""
+    y = value.cast("double")
+    return [F.regr_slope(y, F.col("_m")).alias(f"{name}_slope"), F.regr_intercept(y, F.col("_m")).alias(f"{name}_start"),
+            F.avg(y).alias(f"{name}_mean")]
+
+
+def _trend_at(name: str, month: str) -> Column:
+    """The line's value in a month; a single month's own value where there is no line."""
+    line = F.col(f"{name}_start") + F.col(f"{name}_slope") * _month_number(month)
+    return F.coalesce(line, F.col(f"{name}_mean")).cast(T.DecimalType(38, 2))
+
+
+def net_revenue_forecast(fact: DataFrame) -> DataFrame:
     """Next month's revenue and net per entity and territory from the monthly history.
 
-    A least-squares line through the last ``history`` months of each series,
-    fitted from sums (n, Sx, Sy, Sxx, Sxy) in one grouped aggregation; a
-    series with one month forecasts its last value.
+    A least-squares line through all months of each series, fitted in one
+    grouped aggregation. Every series is forecast for the same month, the one
+    after the last month of the whole fact. Months without a converted amount
+    are unknown, not zero.
     """
-    monthly = fact.groupBy("entity_id", "territory_id", "pnl_month").agg(
-        sum_or_null("revenue_eur").alias("rev"), sum_or_null("net_eur").alias("net")
-    ).withColumn("_m", F.year("pnl_month") * 12 + F.month("pnl_month") - 1)
-    last = F.max("_m").over(Window.partitionBy("entity_id", "territory_id"))
-    recent = monthly.withColumn("_last", last).where(F.col("_m") > F.col("_last") - history)
-    x = (F.col("_m") - F.col("_last")).cast("double")
-    y_rev = F.coalesce(F.col("rev").cast("double"), F.lit(0.0))
-    y_net = F.coalesce(F.col("net").cast("double"), F.lit(0.0))
-    g = recent.groupBy("entity_id", "territory_id").agg(
-        F.count(F.lit(1)).alias("n"), F.max("_last").alias("_last"),
-        F.sum(x).alias("sx"), F.sum(x * x).alias("sxx"),
-        F.sum(y_rev).alias("sy_r"), F.sum(x * y_rev).alias("sxy_r"),
-        F.sum(y_net).alias("sy_n"), F.sum(x * y_net).alias("sxy_n"),
+    series = _monthly_series(fact).groupBy(*SERIES).agg(
+        F.count("rev").alias("months_used"), F.max("pnl_month").alias("_last"),
+        *_trend(F.col("rev"), "rev"), *_trend(F.col("net"), "net"),
     )
-    n = F.col("n").cast("double")
-    denom = n * F.col("sxx") - F.col("sx") * F.col("sx")
-
-    def predict(sy: str, sxy: str):
-        slope = F.when(denom != 0, (n * F.col(sxy) - F.col("sx") * F.col(sy)) / denom).otherwise(F.lit(0.0))
-        intercept = (F.col(sy) - slope * F.col("sx")) / n
-        return (intercept + slope * F.lit(1.0)).cast(T.DecimalType(38, 2))
-
-    next_month = F.add_months(F.make_date(F.floor((F.col("_last") + 1) / 12).cast("int"), F.lit(1), F.lit(1)),
-                              ((F.col("_last") + 1) % 12).cast("int"))
-    return g.select(
-        "entity_id", "territory_id", next_month.alias("forecast_month"),
-        F.col("n").alias("months_used"),
-        predict("sy_r", "sxy_r").alias("revenue_forecast_eur"),
-        predict("sy_n", "sxy_n").alias("net_forecast_eur"),
+    # One row per entity and territory is left, so one task can find the last month of all.
+    after_all = F.add_months(F.max("_last").over(Window.partitionBy()), 1)
+    return series.withColumn("forecast_month", after_all).select(
+        *SERIES, "forecast_month", "months_used",
+        _trend_at("rev", "forecast_month").alias("revenue_forecast_eur"),
+        _trend_at("net", "forecast_month").alias("net_forecast_eur"),
     )
 
 
-def forecast_backtest(fact: DataFrame, history: int = 12) -> DataFrame:
-    """Forecast each series' last month from the months before it, next to the actual."""
-    last_month = F.max("pnl_month").over(Window.partitionBy("entity_id", "territory_id"))
-    hist = fact.withColumn("_lm", last_month)
-    train = hist.where(F.col("pnl_month") < F.col("_lm")).drop("_lm")
-    actual = hist.where(F.col("pnl_month") == F.col("_lm")).groupBy("entity_id", "territory_id", "pnl_month").agg(
-        sum_or_null("revenue_eur").alias("actual_revenue_eur"), sum_or_null("net_eur").alias("actual_net_eur")
-    )
-    fc = net_revenue_forecast(train, history)
-    cond = (
-        fc["entity_id"].eqNullSafe(actual["entity_id"]) & fc["territory_id"].eqNullSafe(actual["territory_id"])
-        & (fc["forecast_month"] == actual["pnl_month"])
-    )
-    return fc.join(actual, cond, "inner").select(
-        fc["entity_id"], fc["territory_id"], "forecast_month", "revenue_forecast_eur",
-        F.col("actual_revenue_eur").cast(MONEY).alias("actual_revenue_eur"),
-        "net_forecast_eur", F.col("actual_net_eur").cast(MONEY).alias("actual_net_eur"),
+def forecast_backtest(fact: DataFrame) -> DataFrame:
+    """Forecast each series' last month from the months before it, however long ago, next to the actual."""
+    own_last = F.max("pnl_month").over(Window.partitionBy(*SERIES))
+    months = _monthly_series(fact).withColumn("forecast_month", own_last)
+    before = F.col("pnl_month") < F.col("forecast_month")
+    tested = months.groupBy(*SERIES, "forecast_month").agg(
+        F.count_if(before).alias("_before"),
+        F.max(F.when(~before, F.col("rev"))).alias("_rev"), F.max(F.when(~before, F.col("net"))).alias("_net"),
+        *_trend(F.when(before, F.col("rev")), "rev"), *_trend(F.when(before, F.col("net")), "net"),
+    ).where(F.col("_before") > 0)
+    return tested.select(
+        *SERIES, "forecast_month", _trend_at("rev", "forecast_month").alias("revenue_forecast_eur"),
+        F.col("_rev").cast(MONEY).alias("actual_revenue_eur"),
+        _trend_at("net", "forecast_month").alias("net_forecast_eur"), F.col("_net").cast(MONEY).alias("actual_net_eur"),
     )

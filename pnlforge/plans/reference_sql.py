@@ -320,10 +320,10 @@ WHERE c.billing_country IS NOT NULL AND e.country_code IS NOT NULL
 CUSTOMER_ACTIVITY_CHANGES_SQL = "WITH " + FACT + """,
 months AS (SELECT DISTINCT pnl_month FROM pnl_monthly),
 act AS (SELECT DISTINCT salesforce_customer_id AS c, pnl_month AS m FROM pnl_monthly WHERE salesforce_customer_id IS NOT NULL),
-firsts AS (SELECT c, MIN(m) AS m FROM act GROUP BY c)
+firsts AS (SELECT c, m FROM act a WHERE NOT EXISTS (SELECT 1 FROM act b WHERE b.c = a.c AND b.m < a.m))
 SELECT months.pnl_month,
-       (SELECT COUNT(*) FROM act WHERE act.m = months.pnl_month) AS active_customers,
-       (SELECT COUNT(*) FROM firsts WHERE firsts.m = months.pnl_month) AS new_customers,
+       (SELECT COUNT(*) FROM act WHERE act.m IS NOT DISTINCT FROM months.pnl_month) AS active_customers,
+       (SELECT COUNT(*) FROM firsts WHERE firsts.m IS NOT DISTINCT FROM months.pnl_month) AS new_customers,
        (SELECT COUNT(*) FROM act p WHERE p.m = CAST(months.pnl_month - INTERVAL 1 MONTH AS DATE)
           AND NOT EXISTS (SELECT 1 FROM act q WHERE q.c = p.c AND q.m = months.pnl_month)) AS lost_customers
 FROM months"""

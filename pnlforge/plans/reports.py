@@ -370,7 +370,9 @@ def customer_activity_changes(fact: DataFrame) -> DataFrame:
     """Active, new and lost CRM customers per month present in the fact.
 
     Works on distinct (customer, month) pairs: the window per customer
-    holds at most one row per month, however hot the customer is.
+    holds at most one row per month, however hot the customer is. The NULL
+    month has no place in time: its customers are new there, none are lost
+    to it, and it does not count as an earlier month of any other.
     """
     months = fact.select("pnl_month").distinct()
     pairs = (
@@ -388,11 +390,13 @@ def customer_activity_changes(fact: DataFrame) -> DataFrame:
         F.count_if(F.col("_prev").isNull()).alias("new_customers"),
     )
     lost = (
-        p.where(F.col("_next").isNull() | (F.col("_next") != F.add_months("pnl_month", 1)))
+        p.where(F.col("pnl_month").isNotNull())
+        .where(F.col("_next").isNull() | (F.col("_next") != F.add_months("pnl_month", 1)))
         .select(F.add_months("pnl_month", 1).alias("pnl_month"))
         .groupBy("pnl_month").agg(F.count(F.lit(1)).alias("lost_customers"))
     )
-    return months.join(active, "pnl_month", "left").join(lost, "pnl_month", "left").select(
+    active = active.withColumnRenamed("pnl_month", "_month")
+    return months.join(active, F.col("pnl_month").eqNullSafe(F.col("_month")), "left").join(lost, "pnl_month", "left").select(
         "pnl_month",
         F.coalesce("active_customers", F.lit(0)).cast(T.LongType()).alias("active_customers"),
         F.coalesce("new_customers", F.lit(0)).cast(T.LongType()).alias("new_customers"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pnlforge import jobs
 from pnlforge.operators.graph import connected_components
-from pnlforge.plans import analytics, customers
+from pnlforge.plans import analytics, customers, reports
 from pnlforge.sources.tables import Sources
 
 
@@ -103,6 +103,9 @@ def test_anomaly_flags_outlier(spark):
                                         "transaction_currency string, ledger_date date, amount_original_currency double")
     flagged = {r["ledger_id"] for r in analytics.ledger_line_anomalies(lines).where("is_anomaly").collect()}
     assert flagged == {"OUT"}
+    no_customer = lines.withColumn("customer_account_id", F.lit(None).cast("bigint"))
+    scored = analytics.ledger_line_anomalies(no_customer)
+    assert scored.count() == 31 and scored.where("is_anomaly").first()["ledger_id"] == "OUT"
 
 
 def test_forecast_extends_a_line(spark):
@@ -130,3 +133,26 @@ def test_backtest_recovers_a_linear_series(spark):
     r = analytics.forecast_backtest(fact).first()
     assert r["forecast_month"] == dt.date(2025, 8, 1)
     assert float(r["revenue_forecast_eur"]) == float(r["actual_revenue_eur"]) == 400.0
+
+
+def _fact(spark, rows):
+    return spark.createDataFrame(rows, "entity_id string, territory_id string, pnl_month date, revenue_eur double, net_eur double").selectExpr(
+        "entity_id", "territory_id", "pnl_month", "cast(revenue_eur as decimal(38,6)) revenue_eur", "cast(net_eur as decimal(38,6)) net_eur")
+
+
+def test_forecasts_share_a_month_and_bridge_gaps(spark):
+    fact = _fact(spark, [
+        ("E", "T", dt.date(2025, 1, 1), 100.0, 10.0), ("E", "T", dt.date(2025, 2, 1), 200.0, 20.0), ("E", "T", dt.date(2025, 3, 1), None, None),
+        ("E", "T", dt.date(2025, 6, 1), 600.0, 60.0), ("E", None, dt.date(2025, 2, 1), 50.0, 5.0), ("E", "T", None, 9.0, 9.0)])
+    got = {r["territory_id"]: (r["forecast_month"], r["months_used"], float(r["revenue_forecast_eur"]), float(r["net_forecast_eur"]))
+           for r in analytics.net_revenue_forecast(fact).collect()}
+    assert got == {"T": (dt.date(2025, 7, 1), 3, 700.0, 70.0), None: (dt.date(2025, 7, 1), 1, 50.0, 5.0)}
+    tested = [tuple(map(str, r)) for r in analytics.forecast_backtest(fact).collect()]
+    assert tested == [("E", "T", "2025-06-01", "600.00", "600.000000", "60.00", "60.000000")]
+
+
+def test_customer_activity_counts_the_null_month(spark):
+    rows = [("A", dt.date(2025, 1, 1)), ("A", dt.date(2025, 2, 1)), ("B", dt.date(2025, 1, 1)), ("B", None), ("C", None), (None, dt.date(2025, 3, 1))]
+    fact = spark.createDataFrame(rows, "salesforce_customer_id string, pnl_month date")
+    got = {r[0]: tuple(r)[1:] for r in reports.customer_activity_changes(fact).collect()}
+    assert got == {None: (2, 2, 0), dt.date(2025, 1, 1): (2, 2, 0), dt.date(2025, 2, 1): (1, 0, 1), dt.date(2025, 3, 1): (0, 0, 1)}
