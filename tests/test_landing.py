@@ -201,3 +201,13 @@ def test_json_validity(spark):
     docs = ['{"a": 1}', '{"a": 1} tail', '{"a": 1, "a": 2}', '{"a": ', "", None, "[1, 2]"]  # made-up documents, some corrupted on purpose
     rows = spark.createDataFrame([(n, d) for n, d in enumerate(docs)], "n int, doc string")
     assert [r[0] for r in rows.orderBy("n").select(is_json(F.col("doc"))).collect()] == [True, False, True, False, False, False, True]
+
+
+def test_one_odd_element_leaves_its_neighbours(spark):
+    payload = '{"ledger": {"lines": [{"id": "a", "amount": 12345678.9}, "x", null, {}, {"id": "b"}]}, "fx_rates": {"rates": [7]}}'
+    batches = spark.createDataFrame([(1, "f", None, payload)], "batch_id long, file_name string, received_at timestamp_ntz, payload string")
+    parsed = landing.parse_batches(batches)
+    lines = {r["record_index"]: (r["id"], r["amount"], r["reason"]) for r in landing.classified_records(parsed, "ledger").collect()}
+    assert lines == {0: ("a", 12345678.9, None), 1: (None, None, "bad_value"), 4: ("b", None, None)}
+    assert [r["reason"] for r in landing.classified_records(parsed, "fx_rates").collect()] == ["bad_value"]
+    assert landing.landing_batch_profile(batches).first()["line_count"] == 5
