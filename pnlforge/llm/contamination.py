@@ -177,7 +177,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WIND
         for texts in batches:
             yield pd.DataFrame([row(t) for t in texts], columns=[part.split()[0] for part in RESULT.split(", ")])
 
-    return docs.withColumn("contamination", scan("text"))
+    # Marked so that a filter on the result does not make Spark scan every text a second time.
+    return docs.withColumn("contamination", scan.asNondeterministic()("text"))
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, max_coverage: float = 0.5) -> DataFrame:

@@ -137,4 +137,5 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         shares = [",".join(f"{k}:{v:.3f}" for k, v in sorted(found.items(), key=lambda x: -x[1])) for *_, found in rows]
         return pd.DataFrame({"lang": [r[0] for r in rows], "score": [r[1] for r in rows], "shares": shares})
 
-    return in_short_batches(docs).withColumn("language", predict("text"))
+    # Marked so that a filter on the result does not make Spark scan every text a second time.
+    return in_short_batches(docs).withColumn("language", predict.asNondeterministic()("text"))
