@@ -521,7 +521,7 @@ def refresh_pnl_monthly_incremental(spark, source_dir):
     src = Sources(spark, source_dir)
     out = new_run_dir(spark, "refresh")
     fact_path = f"{out}/pnl_monthly"
-    sinks.publish_table(models.pnl_monthly(models.posted_lines_eur(src)), fact_path, "pnl_month")
+    refresh.store_fact(models.pnl_monthly(models.posted_lines_eur(src)), fact_path, 0)
     result = _load(spark, source_dir, out)
     write_load(result, out)
     loaded = {t: spark.read.parquet(f"{out}/{t}") for t in landing.LANDING_PATHS}
@@ -529,8 +529,8 @@ def refresh_pnl_monthly_incremental(spark, source_dir):
     new = _new_rows(src, loaded)
     months = refresh.affected_months(tables.ledger, new["ledger"], new["journal_entries"],
                                      new["salesforce_customers"], result.accepted["fx_rates"])
-    refresh.refresh_fact(tables, months, fact_path)
-    return refresh.read_fact(spark, fact_path)
+    refresh.refresh_fact(tables, months, fact_path, 1)
+    return refresh.read_versions(spark, fact_path)
 
 
 def pnl_snapshot_diff(spark, source_dir):

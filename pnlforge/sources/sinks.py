@@ -36,15 +36,6 @@ def publish_table(df: DataFrame, path: str, partition_by: str | None = None,
     writer.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: str) -> None:
-    """Overwrite only the partitions present in ``df``; others stay as stored."""
-    (
-        df.hint("rebalance", partition_by).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_by).parquet(path)
-    )
-
-
 def json_records(df: DataFrame) -> DataFrame:
     """Each row as one JSON object text, NULLs written as null."""
     return df.select(F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("record"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pnlforge import jobs, schemas
 from pnlforge.plans import models, refresh
 from pnlforge.sources import landing
-from pnlforge.sources.jsonpath import is_json
+from pnlforge.sources.jsonpath import is_json, json_value
 from pnlforge.sources.tables import Sources, TableSet
 from pnlforge.streaming import landing_stream
 from tests.builders import golden_tables, write_tables
@@ -129,6 +129,41 @@ def test_stream_equals_batch_and_resumes(spark, landed, tmp_path):
     assert Counter(map(tuple, streamed.collect())) == Counter(map(tuple, batch.collect()))
 
 
+def _land(spark, rows, folder, name):
+    """Put landing rows into ``folder`` as one file."""
+    spark.createDataFrame(rows, schemas.LANDING_BATCHES).coalesce(1).write.parquet(f"{folder}/{name}")
+    part = [f for f in os.listdir(f"{folder}/{name}") if f.endswith(".parquet")][0]
+    os.rename(f"{folder}/{name}/{part}", f"{folder}/landing_batches-{name}.parquet")
+
+
+def test_stream_keeps_the_batch_rows_when_files_come_in_the_wrong_order(spark, tmp_path):
+    early = {"ledger": {"lines": [_line("L30", 1.0), _line("L31", 5.0)]},
+             "journal_entries": {"entries": [{"journal_id": "J9", "status": "posted"}]},
+             "salesforce": {"customers": [{"id": "SF9", "account_number": 12001}]}}
+    # sent later, streamed first; L30 is the only line of its month there
+    late = {"ledger": {"lines": [_line("L30", 2.0, date="2024-01-05", journal_id="J1"), _line("L1", 3.0),
+                                 _line("L32", 4.0, journal_id="J9")]},
+            "journal_entries": {"entries": [{"journal_id": "J9", "status": "error"}]},
+            "salesforce": {"customers": [{"id": "SF9", "account_number": 12002}]}}
+    rows = [(1, "a", TS(2026, 3, 6), json.dumps(early)), (2, "b", TS(2026, 3, 7), json.dumps(late))]
+    folder = write_tables(spark, golden_tables() | {"landing_batches": rows})
+    land, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    _land(spark, rows[1:], land, "1")
+    first = landing_stream.stream_pnl_monthly(spark, folder, land, out)
+    before = Counter(map(tuple, first.collect()))
+    assert dt.date(2024, 1, 1) in {r["pnl_month"] for r in first.collect()}
+    _land(spark, rows[:1], land, "2")
+    fact = landing_stream.stream_pnl_monthly(spark, folder, land, out)
+    want = landing.load_landing(landing.stored_tables(spark, folder),
+                                spark.read.parquet(f"{folder}/landing_batches.parquet"), str(tmp_path / "stage"))
+    for table, df in want.tables.items():
+        got = landing_stream.read_state(spark, out, table)
+        assert Counter(map(tuple, got.collect())) == Counter(map(tuple, df.collect())), table
+    rebuilt = _full_fact_after_load(spark, folder, str(tmp_path / "stage2"))
+    assert Counter(map(tuple, fact.collect())) == Counter(map(tuple, rebuilt.select(*refresh.FACT_COLUMNS).collect()))
+    assert Counter(map(tuple, first.collect())) == before  # a frame read earlier stays readable
+
+
 def test_stream_job_matches_batch_job(spark, landed):
     got = jobs.stream_landing_batches(spark, landed).collect()
     assert Counter(map(tuple, got)) == Counter(map(tuple, jobs.load_landing_batches(spark, landed).collect()))
@@ -211,3 +246,16 @@ def test_one_odd_element_leaves_its_neighbours(spark):
     assert lines == {0: ("a", 12345678.9, None), 1: (None, None, "bad_value"), 4: ("b", None, None)}
     assert [r["reason"] for r in landing.classified_records(parsed, "fx_rates").collect()] == ["bad_value"]
     assert landing.landing_batch_profile(batches).first()["line_count"] == 5
+
+
+def test_json_values_as_written(spark):
+    doc = r'''{"n": 12345678.9, "t": "12.50 \" 7, null", "z": 10.50, "e": -1e3, "s": "#5", "q": "5", "a": [null, "null", true, 0, ""], "o": {"k": 1}}'''
+    paths = ["n", "t", "z", "e", "s", "q", "a.0", "a.1", "a.2", "a.3", "a.4", "a.5", "o", "n.x"]
+    df = spark.createDataFrame([(doc,)], "doc string")
+    got = df.select(*[json_value(F.col("doc"), p.split(".")).alias(p) for p in paths]).first()
+    assert list(got) == ["12345678.9", '12.50 " 7, null', "10.50", "-1e3", "#5", "5", None, "null", "true", "0", "", None, '{"k":1}', None]
+
+
+def test_json_value_after_a_very_long_text(spark):
+    doc = F.concat(F.lit('{"t": "'), F.repeat(F.lit(r"ab\n 7"), 500_000), F.lit('", "n": 1.10}'))
+    assert spark.range(1).select(json_value(doc, ["n"])).first()[0] == "1.10"
