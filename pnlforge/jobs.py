@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pnlforge import schemas
 from pnlforge.plans import (
-    analytics, controls, customers, dimensions, fx, journals, models, refresh, reports,
+    analytics, closing, controls, customers, dimensions, fx, journals, models, refresh, reports,
 )
 from pnlforge.session import new_run_dir, table_path
 from pnlforge.sources import landing, sinks
@@ -389,6 +389,66 @@ def territory_enrichment(spark, source_dir):
     return dimensions.territory_enrichment(src.ledger, src.raw("territories"))
 
 
+# --- period close and planning --------------------------------------------
+
+def journal_lines_unbalanced(spark, source_dir):
+    """Journals whose debits and credits do not net to zero within an entity."""
+    return closing.journal_lines_unbalanced(Sources(spark, source_dir).loaded("journal_postings"))
+
+
+def trial_balance(spark, source_dir):
+    """Opening balance, debits, credits and closing balance per entity, account, currency and month."""
+    src = Sources(spark, source_dir)
+    return closing.trial_balance(src.loaded("journal_postings"), src.journal_entries)
+
+
+def fx_rate_sanity(spark, source_dir):
+    """Rates that cannot be right, per month, currency and rule."""
+    return closing.fx_rate_sanity(Sources(spark, source_dir).fx_rates)
+
+
+def ignored_line_corrections(spark, source_dir):
+    """Lines sent again with another amount, which the landing load ignores."""
+    stored = landing.stored_rows(Sources(spark, source_dir).raw_in_file_order("ledger"), "ledger")
+    staged = f"{new_run_dir(spark, 'corrections')}/ledger"
+    landing.classified_records(landing.parse_batches(_batches(spark, source_dir)), "ledger").write.parquet(staged)
+    sent = landing.staged_accepted(spark.read.parquet(staged), "ledger")
+    return closing.ignored_line_corrections(stored.unionByName(sent))
+
+
+def customer_revenue_cohorts(spark, source_dir):
+    """Revenue retention of CRM customers by the month of their first revenue."""
+    return closing.customer_revenue_cohorts(_fact(spark, source_dir))
+
+
+def margin_change_drivers(spark, source_dir):
+    """What each entity, business unit and account contributed to a month's change in margin."""
+    return closing.margin_change_drivers(_lines(spark, source_dir))
+
+
+def pnl_month_development(spark, source_dir):
+    """How each month's net grows as its journals are posted."""
+    src = Sources(spark, source_dir)
+    return closing.pnl_month_development(models.posted_lines_eur(src), src.journal_entries)
+
+
+def pnl_repaired_rates(spark, source_dir):
+    """Monthly net per currency as reported and with repaired rates."""
+    src = Sources(spark, source_dir)
+    return closing.pnl_repaired_rates(src.ledger, src.journal_entries, src.accounts, src.raw_in_file_order("fx_rates"))
+
+
+def pnl_report_pack(spark, source_dir):
+    """Store the fact once, then write the standing reports from the stored table."""
+    src = Sources(spark, source_dir)
+    out = new_run_dir(spark, "report-pack")
+    sinks.publish_table(models.pnl_monthly(models.posted_lines_eur(src)), f"{out}/pnl_monthly", "pnl_month")
+    fact = refresh.read_fact(spark, f"{out}/pnl_monthly")
+    pack = closing.pnl_report_pack(fact, *map(src.raw, ("territories", "business_units", "consolidation_groups")))
+    sinks.publish_table(pack, f"{out}/reports")
+    return spark.read.parquet(f"{out}/reports")
+
+
 # --- analytics ------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark, source_dir):

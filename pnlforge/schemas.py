@@ -49,6 +49,11 @@ IX_CODES = _struct(
 )
 LANDING_BATCHES = _struct(("batch_id", L), ("file_name", S), ("received_at", TS), ("payload", S))
 
+JOURNAL_POSTINGS = _struct(
+    ("posting_id", S), ("journal_id", S), ("entity_code", S), ("account_code", S), ("date", DATE),
+    ("currency", S), ("side", S), ("amount", D),
+)
+
 SOURCES: dict[str, T.StructType] = {
     "ledger": LEDGER,
     "journal_entries": JOURNAL_ENTRIES,
@@ -63,6 +68,9 @@ SOURCES: dict[str, T.StructType] = {
     "ix_codes": IX_CODES,
 }
 
+# Tables beside those that a landing load fills.
+OTHER_TABLES = {"landing_batches": LANDING_BATCHES, "journal_postings": JOURNAL_POSTINGS}
+
 # Primary key of each keyed table; fx_rates has none (a keyless append table).
 KEYS: dict[str, str | None] = {
     "ledger": "id",
@@ -76,6 +84,7 @@ KEYS: dict[str, str | None] = {
     "business_units": "business_unit",
     "consolidation_groups": "consolidation_group",
     "ix_codes": "ix_code",
+    "journal_postings": "posting_id",
 }
 
 # VARCHAR limits (characters) of the source database, per table and column.

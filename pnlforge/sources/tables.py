@@ -19,7 +19,7 @@ from pnlforge.operators.keyed import drop_order, first_row_per_key, with_file_or
 
 
 def declared_schema(name: str):
-    return schemas.LANDING_BATCHES if name == "landing_batches" else schemas.SOURCES.get(name)
+    return schemas.SOURCES.get(name) or schemas.OTHER_TABLES.get(name)
 
 
 def scan(spark: SparkSession, path: str, name: str) -> DataFrame:

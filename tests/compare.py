@@ -12,7 +12,7 @@ import duckdb
 
 from pnlforge import schemas
 
-VIEWS = list(schemas.SOURCES) + ["landing_batches"]
+VIEWS = [*schemas.SOURCES, *schemas.OTHER_TABLES]
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
