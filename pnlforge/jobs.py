@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pnlforge import schemas
 from pnlforge.plans import (
-    analytics, closing, controls, customers, dimensions, fx, journals, models, refresh, reports,
+    analytics, closing, controls, customers, dimensions, extracts, fx, journals, models, refresh, reports,
 )
 from pnlforge.session import new_run_dir, table_path
 from pnlforge.sources import landing, sinks
@@ -520,6 +520,12 @@ def load_landing_batches(spark, source_dir):
     return spark.read.parquet(f"{out}/ledger")
 
 
+def load_source_extracts(spark, source_dir):
+    """Load complete source extracts into all eleven tables and build the fact; return the records added."""
+    src = Sources(spark, source_dir)
+    return extracts.load_extracts(src, src.raw("source_extracts"), new_run_dir(spark, "extract-load"))
+
+
 def quarantined_landing_records(spark, source_dir):
     """Landing batches and ledger records refused by the load, with reasons."""
     parsed = landing.parse_batches(_batches(spark, source_dir))

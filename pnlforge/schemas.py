@@ -49,6 +49,7 @@ IX_CODES = _struct(
 )
 LANDING_BATCHES = _struct(("batch_id", L), ("file_name", S), ("received_at", TS), ("payload", S))
 
+SOURCE_EXTRACTS = _struct(("extract_id", L), ("file_name", S), ("received_at", TS), ("payload", S))
 JOURNAL_POSTINGS = _struct(
     ("posting_id", S), ("journal_id", S), ("entity_code", S), ("account_code", S), ("date", DATE),
     ("currency", S), ("side", S), ("amount", D),
@@ -69,7 +70,8 @@ SOURCES: dict[str, T.StructType] = {
 }
 
 # Tables beside those that a landing load fills.
-OTHER_TABLES = {"landing_batches": LANDING_BATCHES, "journal_postings": JOURNAL_POSTINGS}
+OTHER_TABLES = {"landing_batches": LANDING_BATCHES, "journal_postings": JOURNAL_POSTINGS,
+                "source_extracts": SOURCE_EXTRACTS}
 
 # Primary key of each keyed table; fx_rates has none (a keyless append table).
 KEYS: dict[str, str | None] = {

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pnlforge import jobs, schemas
-from pnlforge.plans import models, refresh
+from pnlforge.plans import extracts, models, refresh
 from pnlforge.sources import landing
 from pnlforge.sources.jsonpath import is_json, json_value
 from pnlforge.sources.tables import Sources, TableSet
@@ -259,3 +259,32 @@ def test_json_values_as_written(spark):
 def test_json_value_after_a_very_long_text(spark):
     doc = F.concat(F.lit('{"t": "'), F.repeat(F.lit(r"ab\n 7"), 500_000), F.lit('", "n": 1.10}'))
     assert spark.range(1).select(json_value(doc, ["n"])).first()[0] == "1.10"
+
+
+def test_extract_reaches_all_tables_and_the_fact(spark, tmp_path):
+    known, new = "AD5A6E96-4FBC-4EC0-9B7C-5D6E7F8091A2", "0d5a6e96-4fbc-4ec0-9b7c-5d6e7f8091a2"
+    doc = {
+        "ledger": {"lines": [_line("L40", 7.0, account_code="4100", currency="EUR", date="2026-02-03", journal_id="J1"), _line("L1", 1.0)]},
+        "journal_entries": {"entries": [{"journal_id": "J8"}]}, "fx_rates": {"rates": [{"month": "2026-05", "currency": "EUR", "rate_to_eur": 1}]},
+        "salesforce": {"customers": [{"id": "SF7"}, {"id": "SF8", "billing_country": "CZE"}]},
+        "business_central": {"global_customers": [{"id": known.lower()}, {"id": "no-uuid"}, {"id": new}]},
+        "accounts": {"dimension": [{"account_code": "4100", "account_type": "Revenue", "is_pl_account": "true"}]},
+        "entity_codes": [{"entity_code": "ENT1"}, {"entity_code": "ENT2", "created_at": "2026-01-01"}], "territories": [{"territory": "SK"}, {}],
+        "business_units": [{"business_unit": "BU2"}], "consolidation_groups": [{"consolidation_group": "GroupB"}],
+        "ix_codes": [{"ix_code": "1.740"}, {"ix_code": 2}],
+    }
+    src = Sources(spark, write_tables(spark, golden_tables()))
+    sent = spark.createDataFrame([(5, "x", TS(2026, 3, 1), json.dumps(doc)), (6, "y", TS(2026, 3, 2), "{"), (7, "z", TS(2026, 3, 3), json.dumps(doc))],
+                                 schemas.SOURCE_EXTRACTS)
+    out = str(tmp_path / "load")
+    got = sorted(map(tuple, extracts.load_extracts(src, sent, out).collect()))
+    assert got == sorted([
+        ("ledger", 5, 0), ("journal_entries", 5, 0), ("fx_rates", 5, 0), ("fx_rates", 7, 0), ("salesforce_customers", 5, 0),
+        ("business_central_global_customers", 5, 2), ("accounts", 5, 0), ("entity_codes", 5, 1), ("territories", 5, 0),
+        ("business_units", 5, 0), ("consolidation_groups", 5, 0), ("ix_codes", 5, 1)])
+    refused = {(r["extract_id"], r["table_name"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert refused == {(6, None, "invalid_json")} | {
+        (n, t, why) for n in (5, 7) for t, why in (("salesforce_customers", "too_long"), ("business_central_global_customers", "bad_uuid"))}
+    before = models.pnl_monthly(models.posted_lines_eur(src)).agg(F.sum("revenue_eur")).first()[0]
+    after = refresh.read_fact(spark, f"{out}/pnl_monthly").agg(F.sum("revenue_eur")).first()[0]
+    assert after - before == 7  # the new line counts, as its new account is a revenue account
