@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    """Rows where ``col`` is NULL."""
-    return df.where(F.col(col).isNull())
-
-
 def check_unique(df: DataFrame, cols: str | Sequence[str]) -> DataFrame:
     """Non-NULL values seen more than once, with their counts (column ``count``)."""
     cols = [cols] if isinstance(cols, str) else list(cols)

@@ -1,4 +1,4 @@
-"""Keyed loads: first row per key in input order, insert-if-absent, appends.
+"""Keyed loads: first row per key in input order.
 
 A source table is "loaded" the way a keyed database insert would load it:
 rows with a NULL key are skipped, and for each key the first row in file
@@ -50,38 +50,3 @@ def first_row_per_key(
 
 def drop_order(df: DataFrame) -> DataFrame:
     return df.drop(*ORDER_COLS)
-
-
-def drop_empty_rows(df: DataFrame, declared: Sequence[str]) -> DataFrame:
-    """Skip rows whose declared columns are all NULL."""
-    return df.na.drop(how="all", subset=list(declared))
-
-
-def insert_if_absent(
-    stored: DataFrame, batch: DataFrame, key: str, order: Sequence[str]
-) -> DataFrame:
-    """Rows of ``batch`` whose key is new: first per key in ``order``, absent from ``stored``.
-
-    The stored row always wins; an empty batch adds nothing. Union the
-    result to the stored table to apply the load.
-    """
-    firsts = first_row_per_key(batch, key, order)
-    return firsts.join(stored.select(key).where(F.col(key).isNotNull()).distinct(), key, "left_anti")
-
-
-def append_rows(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Keyless load: all rows of both, a reload repeating rows."""
-    return stored.unionByName(batch, allowMissingColumns=True)
-
-
-def add_missing_members(dimension: DataFrame, values: DataFrame, key: str) -> DataFrame:
-    """Distinct non-NULL ``values[key]`` not yet in ``dimension``, with NULL attributes.
-
-    Returns the new member rows in the dimension's schema; union them to the
-    dimension to apply. Applying twice adds nothing the second time.
-    """
-    new = (
-        values.select(key).where(F.col(key).isNotNull()).distinct()
-        .join(dimension.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-    )
-    return dimension.limit(0).unionByName(new, allowMissingColumns=True)
