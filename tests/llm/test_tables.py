@@ -1,5 +1,7 @@
 """Operators over small tables with NULLs, empty and repeated rows, clashing columns and no rows at all."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,17 @@ def test_similar_and_repeated(docs, nothing):
     assert similar_documents(nothing).count() == repeated_passages(nothing).count() == 0
 
 
+def test_passages_behind_a_shorter_excerpt(spark):
+    rng, rows = random.Random(8), []
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    for n in range(0, 90, 3):  # made-up texts: the first of three has only 40 words of the others' passage
+        passage = words(52)
+        near = [*passage[:30], "changed", *passage[31:]] if n % 2 else passage
+        rows += [(n, " ".join(words(30) + passage[6:46] + words(30))), (n + 1, " ".join(words(30) + passage + words(20))), (n + 2, " ".join(near + words(40)))]
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(n + 2, n + 1) for n in range(0, 90, 3)}
+
+
 def test_nearest_vectors(spark):
     rows = [(n, [float(n % 3 + 1), 1.0]) for n in range(9)] + [(20, None), (21, [0.0, 0.0]), (22, [1.0, None]), (23, [float("nan"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
