@@ -75,6 +75,15 @@ def test_passages_behind_a_shorter_excerpt(spark):
     assert found == {(n + 2, n + 1) for n in range(0, 90, 3)}
 
 
+def test_every_repeat_of_a_passage(spark):
+    rng = random.Random(9)
+    other, passage, gap = ([f"w{rng.randrange(10**9)}" for _ in range(60)] for _ in range(3))  # made-up texts
+    rows = [(1, " ".join(other + passage)), (2, " ".join(passage + gap + passage))]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    ranges = [tuple(map(int, r.split(":"))) for r in found[0].spans.split(",")]
+    assert len(found) == 1 and len(ranges) == 2 and ranges[0][1] >= 60 and ranges[1][0] <= 120 and ranges[1][1] == 180
+
+
 def test_nearest_vectors(spark):
     rows = [(n, [float(n % 3 + 1), 1.0]) for n in range(9)] + [(20, None), (21, [0.0, 0.0]), (22, [1.0, None]), (23, [float("nan"), 1.0])]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
