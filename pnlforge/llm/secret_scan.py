@@ -29,7 +29,7 @@ MIN_ASSIGNED = 12
 #: ``name = value``, ``name: value`` or ``"name": value`` on one line; the value is quoted or bare.
 PAIR = re.compile(
     r"""(?<![\w.-])([A-Za-z_][\w.-]{0,79})["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
-    r"""(?:"([^"\n]{1,400})"|'([^'\n]{1,400})'|([^\s"',;(){}\[\]]{1,400}))""", re.A)
+    r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;(){}\[\]]++))""", re.A)
 #: Parts of a name and how strongly they suggest a secret value.
 NAME_SCORES = {
     "password": 0.6, "passwd": 0.6, "pwd": 0.5, "passphrase": 0.6, "secret": 0.6, "token": 0.5, "apikey": 0.6,
