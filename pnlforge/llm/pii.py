@@ -23,6 +23,12 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
 ACCOUNT = re.compile(r"(?<![0-9A-Za-z.+-])[0-9]{8,12}(?![0-9A-Za-z.-])")
+#: Length of an account number by its country code.
+IBAN_LENGTHS = {code: size for size, codes in {
+    15: "NO", 16: "BE", 18: "DK FO FI FK GL NL SD", 19: "MK SI", 20: "AT BA EE KZ XK LT LU MN", 21: "HR LV LI CH",
+    22: "BH BG CR GE DE IE ME RS GB VA", 23: "GI IQ IL OM SO AE TL", 24: "AD CZ MD PK RO SA SK ES SE TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MR MC SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for code in codes.split()}
 NOT_DIGIT = re.compile(r"[^0-9]")
 DIGIT = re.compile(r"[0-9]")
 
@@ -78,20 +84,31 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
+def ibans(text: str) -> list[tuple[int, int]]:
+    """Account numbers that pass their checksum, without the capitals and digits that may follow them."""
+    found, m = [], IBAN.search(text)
+    while m:
+        ends = [m.end(), *(n for n in range(m.end() - 1, m.start(), -1) if text[n] == " ")]
+        values = [(end, text[m.start():end].replace(" ", "")) for end in ends]
+        values.sort(key=lambda v: len(v[1]) != IBAN_LENGTHS.get(m.group()[:2]))
+        end = next((end for end, value in values if 15 <= len(value) <= 34 and mod97(value)), None)
+        if end:
+            found.append((m.start(), end))
+        m = IBAN.search(text, end or m.start() + 1)
+    return found
+
+
 def scored_spans(text: str, taken: list[Span]) -> list[Span]:
     """Further spans whose score, raised by context words close by, reaches the threshold."""
     found: list[Span] = []
     if not DIGIT.search(text):
         return found
-    for kind, pattern in (("iban", IBAN), ("account", ACCOUNT)):
-        for m in pattern.finditer(text):
-            value = m.group().replace(" ", "")
-            if kind == "iban" and not (15 <= len(value) <= 34 and mod97(value)):
-                continue
-            near = text[max(0, m.start() - CONTEXT_CHARS):m.start()] + " " + text[m.end():m.end() + CONTEXT_CHARS]
+    for kind, places in (("iban", ibans(text)), ("account", [m.span() for m in ACCOUNT.finditer(text)])):
+        for start, end in places:
+            near = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
             score = BASE_SCORE[kind] + (CONTEXT_SCORE if CONTEXT[kind].search(near) else 0)
-            if score >= MIN_SCORE and not any(s < m.end() and m.start() < e for _, s, e in [*taken, *found]):
-                found.append((kind, m.start(), m.end()))
+            if score >= MIN_SCORE and not any(s < end and start < e for _, s, e in [*taken, *found]):
+                found.append((kind, start, end))
     return found
 
 
