@@ -13,6 +13,7 @@ from pnlforge.llm.language import fit_languages, identify_languages
 from pnlforge.llm.mixing import mix_sources
 from pnlforge.llm.passages import repeated_passages
 from pnlforge.llm.pii import find_personal_data
+from pnlforge.llm.quality import fit_quality, score_quality
 from pnlforge.llm.reply_trees import choose_paths, format_paths, summarise, thread_nodes
 from pnlforge.llm.secret_scan import find_secrets
 from pnlforge.llm.tables import read_table
@@ -80,3 +81,12 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeated_document_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Passages of 50 words and more that documents share with earlier ones."""
     return repeated_passages(read_table(spark, source_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality of every document, from a model that has seen the labels of three of four parts of them."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "n_chars")
+    labels = read_table(spark, source_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    scored = score_quality(docs, fit_quality(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("quality").alias("score"), (F.col("quality") >= 0.7).cast("int").alias("predicted"))
