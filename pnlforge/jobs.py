@@ -4,8 +4,9 @@
 (``<source_dir>/<table>.parquet``). Jobs are lazy where they can be: the
 returned DataFrame is the plan, run when it is collected or written. Jobs
 that must store something (the fact table, landing loads, exports,
-streams) write below the session's ``spark.checkpoint.dir`` in a folder of
-their own and return a DataFrame over what they wrote.
+streams) return a DataFrame over what they wrote. They write to ``target``, a
+folder that later runs continue from; without it, to a new one below the
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from pyspark.sql import functions as F
 
 from pnlforge import schemas
 from pnlforge.plans import (
-    analytics, closing, controls, customers, dimensions, extracts, fx, journals, models, refresh, reports,
+    analytics, closing, controls, customers, dimensions, extracts, fx, journals, models, monthly_loads, refresh, reports,
 )
 from pnlforge.session import new_run_dir, table_path
-from pnlforge.sources import landing, sinks
+from pnlforge.sources import landing, landing_store, sinks
 from pnlforge.sources.jsonpath import json_keys, json_value
-from pnlforge.sources.tables import Sources, TableSet
+from pnlforge.sources.tables import Sources
 from pnlforge.streaming import landing_stream
 
 
@@ -47,14 +48,15 @@ def posted_lines_divide_quote(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
-def pnl_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
+def pnl_monthly(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
     """Build the fact, store it partitioned by month and return it.
 
-    A full rebuild: the stored table at the warehouse location is replaced.
+    A full rebuild becomes the table's newest version once it is complete; facts
+    returned earlier stay readable. The table lies in ``target`` or at the session's
+    warehouse location.
     """
-    path = table_path(spark, "pnl_monthly")
-    sinks.publish_table(_fact(spark, source_dir), path, "pnl_month")
-    return refresh.read_fact(spark, path)
+    path = target or table_path(spark, "pnl_monthly")
+    return refresh.read_fact(spark, sinks.publish_version(_fact(spark, source_dir), path, "pnl_month"))
 
 
 # --- reports over the fact ------------------------------------------------
@@ -365,22 +367,12 @@ def derive_dimension_members(spark, source_dir):
     return dimensions.derive_dimension_members(Sources(spark, source_dir).ledger)
 
 
-def _dimension_tables(src: Sources) -> dict[str, DataFrame]:
-    return {t: src.raw(t) for _, t in schemas.DIMENSIONS}
+def add_missing_dimension_members(spark, source_dir, target=None):
+    """Append the ledger's missing members to the dimension tables in ``target``; return those added.
 
-
-def add_missing_dimension_members(spark, source_dir):
-    """Find the ledger's missing dimension members, write the extended
-    dimension tables to a run folder, and return the added members."""
-    src = Sources(spark, source_dir)
-    dims = _dimension_tables(src)
-    added = dimensions.missing_dimension_members(src.ledger, dims)
-    out = new_run_dir(spark, "dimensions")
-    added.write.mode("overwrite").parquet(f"{out}/_added")
-    added = spark.read.parquet(f"{out}/_added")
-    for table, df in dimensions.with_added_members(dims, added).items():
-        df.write.mode("overwrite").parquet(f"{out}/{table}")
-    return added
+    The tables there start as copies of the source's. A second run adds nothing.
+    """
+    return dimensions.add_missing_members(Sources(spark, source_dir), target or new_run_dir(spark, "dimensions"))
 
 
 def territory_enrichment(spark, source_dir):
@@ -490,34 +482,16 @@ def _batches(spark, source_dir):
     return Sources(spark, source_dir).raw("landing_batches")
 
 
-def _load(spark, source_dir, out: str) -> landing.LoadResult:
-    return landing.load_landing(
-        landing.stored_tables(spark, source_dir), _batches(spark, source_dir), f"{out}/_staging"
-    )
+def load_landing_batches(spark, source_dir, target=None):
+    """Apply every landing batch not yet loaded into ``target``; return the ledger."""
+    out = target or new_run_dir(spark, "landing-load")
+    landing_store.load_pending(spark, source_dir, _batches(spark, source_dir), out)
+    return landing_store.read_state(spark, out, "ledger")
 
 
-def write_load(result: landing.LoadResult, out: str) -> None:
-    """Check every loaded table, then write them all and the quarantine.
-
-    All checks run before the first write: keyed tables must hold one row
-    per non-NULL key, and no accepted ledger text may exceed its limit.
-    """
-    for table, df in result.tables.items():
-        key = schemas.KEYS[table]
-        if key:
-            bad = df.where(F.col(key).isNull()).limit(1).count() + df.groupBy(key).count().where("count > 1").limit(1).count()
-            if bad:
-                raise ValueError(f"loaded {table} breaks its key")
-    for table, df in result.tables.items():
-        df.write.mode("overwrite").parquet(f"{out}/{table}")
-    result.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-
-
-def load_landing_batches(spark, source_dir):
-    """Apply every landing batch; write the loaded tables and quarantine; return the ledger."""
-    out = new_run_dir(spark, "landing-load")
-    write_load(_load(spark, source_dir, out), out)
-    return spark.read.parquet(f"{out}/ledger")
+def monthly_landing_loads(spark, source_dir, target=None):
+    """Load the landing batches month by month, each load continuing the last; return the load log."""
+    return monthly_loads.load_by_month(spark, source_dir, _batches(spark, source_dir), target or new_run_dir(spark, "monthly-loads"))
 
 
 def load_source_extracts(spark, source_dir):
@@ -566,37 +540,12 @@ def export_landing_json(spark, source_dir):
     return parts
 
 
-def _new_rows(src: Sources, loaded: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Rows a load added to each keyed table (keys absent from the stored load)."""
-    return {
-        t: loaded[t].join(src.loaded(t).select(schemas.KEYS[t]), schemas.KEYS[t], "left_anti")
-        for t in ("ledger", "journal_entries", "salesforce_customers")
-    }
-
+def refresh_pnl_monthly_incremental(spark, source_dir, target=None):
+    """Load new landing batches, then replace only the months of the stored fact that they touch.
 
-def _stored_tables(src: Sources) -> TableSet:
-    return TableSet(src.spark, {
-        "ledger": src.ledger, "journal_entries": src.journal_entries, "fx_rates": src.fx_rates,
-        "salesforce_customers": src.salesforce_customers, "accounts": src.accounts,
-    })
-
-
-def refresh_pnl_monthly_incremental(spark, source_dir):
-    """Store the fact of the stored tables, load the landing batches, then
-    replace only the fact months the load touched."""
-    src = Sources(spark, source_dir)
-    out = new_run_dir(spark, "refresh")
-    fact_path = f"{out}/pnl_monthly"
-    refresh.store_fact(models.pnl_monthly(models.posted_lines_eur(src)), fact_path, 0)
-    result = _load(spark, source_dir, out)
-    write_load(result, out)
-    loaded = {t: spark.read.parquet(f"{out}/{t}") for t in landing.LANDING_PATHS}
-    tables = TableSet(spark, {**loaded, "accounts": src.accounts})
-    new = _new_rows(src, loaded)
-    months = refresh.affected_months(tables.ledger, new["ledger"], new["journal_entries"],
-                                     new["salesforce_customers"], result.accepted["fx_rates"])
-    refresh.refresh_fact(tables, months, fact_path, 1)
-    return refresh.read_versions(spark, fact_path)
+    Tables and fact lie in ``target`` and are built there first if it is new.
+    """
+    return refresh.load_and_refresh(spark, source_dir, _batches(spark, source_dir), target or new_run_dir(spark, "refresh"))
 
 
 def pnl_snapshot_diff(spark, source_dir):
@@ -605,32 +554,28 @@ def pnl_snapshot_diff(spark, source_dir):
     Only the months the load can have changed are rebuilt, before and
     after; every other month is identical by construction.
     """
-    src = Sources(spark, source_dir)
     out = new_run_dir(spark, "snapshot")
-    result = _load(spark, source_dir, out)
-    after = TableSet(spark, {**result.tables, "accounts": src.accounts})
-    new = _new_rows(src, result.tables)
-    refresh.affected_months(after.ledger, new["ledger"], new["journal_entries"],
-                            new["salesforce_customers"], result.accepted["fx_rates"]
-                            ).write.mode("overwrite").parquet(f"{out}/_months")
-    months = spark.read.parquet(f"{out}/_months")
-    return refresh.snapshot_diff(
-        refresh.fact_for_months(_stored_tables(src), months), refresh.fact_for_months(after, months)
-    )
-
-
-def stream_landing_batches(spark, source_dir):
-    """Landing files ingested as a stream; returns the resulting ledger."""
-    out = new_run_dir(spark, "stream-landing")
+    touched = {}
+    landing_store.load_pending(spark, source_dir, _batches(spark, source_dir), out, lambda rows, _: touched.update(rows))
+    before, after = landing_store.first_tables(spark, source_dir, out), landing_store.state_tables(spark, source_dir, out)
+    if touched:
+        refresh.months_touched(after, touched).write.parquet(f"{out}/_months")
+        months = spark.read.parquet(f"{out}/_months")
+    else:
+        months = before.ledger.select(F.col("date").alias("pnl_month")).limit(0)
+    return refresh.snapshot_diff(refresh.fact_for_months(before, months), refresh.fact_for_months(after, months))
+
+
+def stream_landing_batches(spark, source_dir, target=None):
+    """Landing files ingested as a stream, which goes on where an earlier one into ``target`` stopped; returns the ledger."""
     land, pattern = landing_stream.landing_source(spark, source_dir)
-    return landing_stream.stream_landing_batches(spark, source_dir, land, out, pattern)
+    return landing_stream.stream_landing_batches(spark, source_dir, land, target or new_run_dir(spark, "stream-landing"), pattern)
 
 
-def stream_pnl_monthly(spark, source_dir):
-    """The fact kept current while landing files stream in."""
-    out = new_run_dir(spark, "stream-pnl")
+def stream_pnl_monthly(spark, source_dir, target=None):
+    """The fact in ``target`` kept current while landing files stream in, also after a stop."""
     land, pattern = landing_stream.landing_source(spark, source_dir)
-    return landing_stream.stream_pnl_monthly(spark, source_dir, land, out, pattern)
+    return landing_stream.stream_pnl_monthly(spark, source_dir, land, target or new_run_dir(spark, "stream-pnl"), pattern)
 
 
 def late_line_report(spark, source_dir):

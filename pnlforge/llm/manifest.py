@@ -27,14 +27,19 @@ def leaf_digest(*values: Column) -> Column:
     return F.sha2(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts]), 256)
 
 
+def _text(digests: Column) -> Column:
+    """Digests as text, which parents digest; proofs keep them as bytes, half as long."""
+    return F.lower(F.hex(digests))
+
+
 def proof_digest(proof: Column) -> Column:
     """One digest of all siblings in a proof, level by level from the leaf, left to right."""
-    return F.sha2(F.array_join(F.transform(proof, lambda step: F.concat(step["before"], step["after"])), ""), 256)
+    return F.sha2(F.array_join(F.transform(proof, lambda step: _text(F.concat(step["before"], step["after"]))), ""), 256)
 
 
 def folded_root(leaf: Column, proof: Column) -> Column:
     """The root that follows from a leaf and its proof; it equals the manifest's root only for the unchanged row."""
-    return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
+    return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(_text(step["before"]), node, _text(step["after"])), 256))
 
 
 def numbered(rows: DataFrame, group: str, *order: str) -> DataFrame:
@@ -67,12 +72,12 @@ def _tree_levels(nodes: DataFrame, fanout: int) -> list[DataFrame]:
     while True:
         offsets = F.sequence(F.lit(1), F.lit(fanout - 1))
         sent = nodes.where("width > 1").select("*", F.explode(offsets).alias("offset")).select(
-            "tree", (F.col("place") - slot + (slot + F.col("offset")) % fanout).alias("place"), F.struct(slot.alias("slot"), "digest").alias("sibling"))
+            "tree", (F.col("place") - slot + (slot + F.col("offset")) % fanout).alias("place"), F.struct(slot.alias("slot"), F.unhex("digest").alias("digest")).alias("sibling"))
         siblings = sent.groupBy("tree", "place").agg(F.sort_array(F.collect_list("sibling")).alias("siblings"))
 
         def joined(side: str) -> Column:
-            there = F.expr(f"filter(siblings, s -> s.slot {side} place % {fanout})")
-            return F.coalesce(F.array_join(there["digest"], ""), F.lit(""))
+            there = F.expr(f"transform(filter(siblings, s -> s.slot {side} place % {fanout}), s -> hex(s.digest))")
+            return F.unhex(F.coalesce(F.array_join(there, ""), F.lit("")))
 
         level = stored(nodes.join(siblings, ["tree", "place"], "left").select(
             "tree", "place", "width", "digest", "row", F.struct(joined("<").alias("before"), joined(">").alias("after")).alias("step")))
@@ -82,7 +87,7 @@ def _tree_levels(nodes: DataFrame, fanout: int) -> list[DataFrame]:
         width = -(-width // fanout)
         nodes = level.where((slot == 0) & (F.col("width") > 1)).select(
             "tree", F.expr(f"place div {fanout}").alias("place"), F.ceil(F.col("width") / fanout).alias("width"),
-            F.sha2(F.concat("digest", "step.after"), 256).alias("digest"), F.lit(None).cast(nodes.schema["row"].dataType).alias("row"))
+            F.sha2(F.concat("digest", _text(F.col("step.after"))), 256).alias("digest"), F.lit(None).cast(nodes.schema["row"].dataType).alias("row"))
 
 
 def _with_proofs(levels: list[DataFrame], roots: DataFrame, fanout: int) -> DataFrame:

@@ -30,6 +30,31 @@ def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str
     )
 
 
+def column_faults(df: DataFrame, plain: Sequence[str], unique: Sequence[str], parents: dict[str, DataFrame]) -> DataFrame:
+    """Faults per column in one scan: ``null_rows``, ``repeated_values`` and ``orphan_rows``.
+
+    Repeated values are counted for ``unique`` columns, rows whose value is not in the one
+    column of their parent for those in ``parents``; ``plain`` columns are only checked for NULL.
+    Values are combined before they are shuffled, and parents meet them in the same aggregate.
+    """
+    def text(frame: DataFrame, column: str) -> Column:
+        kind = frame.schema[column].dataType.typeName()
+        return (F.col(column) + F.lit(0.0) if kind == "double" else F.col(column)).cast("string")  # 0.0 and -0.0 are equal
+
+    values = {c: F.when(F.col(c).isNotNull(), F.lit("")) for c in plain} | {c: text(df, c) for c in [*unique, *parents]}
+    seen = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), v.alias("value")) for c, v in values.items()])))
+    seen = seen.select("*", F.lit(1).alias("n"), F.lit(False).alias("known"))
+    for column, parent in parents.items():
+        key = parent.columns[0]
+        seen = seen.unionByName(parent.where(F.col(key).isNotNull()).select(
+            F.lit(column).alias("column_name"), text(parent, key).alias("value"), F.lit(0).alias("n"), F.lit(True).alias("known")))
+    by_value = seen.groupBy("column_name", "value").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    given = F.col("value").isNotNull()
+    return by_value.groupBy("column_name").agg(
+        F.sum(F.when(~given, F.col("n"))).alias("null_rows"), F.count_if(given & (F.col("n") > 1)).alias("repeated_values"),
+        F.sum(F.when(given & ~F.col("known"), F.col("n"))).alias("orphan_rows"))
+
+
 def check_accepted_values(df: DataFrame, col: str, values: Sequence[str]) -> DataFrame:
     """Non-NULL values outside ``values`` (exact match), with counts."""
     return (

@@ -8,6 +8,8 @@ from pyspark.sql import types as T
 
 from pnlforge import schemas
 from pnlforge.operators.joins import broadcast_if_small
+from pnlforge.sources.sinks import latest_version, publish_version
+from pnlforge.sources.tables import Sources
 
 MEMBER_COLUMNS = ["dimension", "member_text", "member_code"]
 
@@ -61,14 +63,23 @@ def missing_dimension_members(ledger: DataFrame, dim_tables: dict[str, DataFrame
     return members.join(keys, cond, "left_anti").select(*MEMBER_COLUMNS)
 
 
-def with_added_members(dim_tables: dict[str, DataFrame], added: DataFrame) -> dict[str, DataFrame]:
-    """Each dimension table plus its added members, with NULL attributes."""
-    out = {}
-    for col, table in schemas.DIMENSIONS:
-        value = F.col("member_code") if col == "ix_code" else F.col("member_text")
-        new = added.where(F.col("dimension") == col).select(value.alias(col))
-        out[table] = dim_tables[table].unionByName(new, allowMissingColumns=True)
-    return out
+def add_missing_members(src: Sources, out: str) -> DataFrame:
+    """Append missing members, without attributes, to the dimension tables in ``out``; return those added.
+
+    A table that is not there yet starts as a copy of the source's.
+    """
+    spark, dims = src.spark, {}
+    for _, table in schemas.DIMENSIONS:
+        if latest_version(spark, f"{out}/{table}") is None:
+            publish_version(src.raw(table), f"{out}/{table}")
+        dims[table] = spark.read.schema(schemas.SOURCES[table]).parquet(latest_version(spark, f"{out}/{table}"))
+    added = spark.read.parquet(publish_version(missing_dimension_members(src.ledger, dims), f"{out}/_added"))
+    for column, table in schemas.DIMENSIONS:
+        value = F.col("member_code") if column == "ix_code" else F.col("member_text")
+        new = added.where(F.col("dimension") == column).select(value.alias(column))
+        if not new.isEmpty():
+            publish_version(dims[table].unionByName(new, allowMissingColumns=True), f"{out}/{table}")
+    return added
 
 
 def territory_enrichment(ledger: DataFrame, territories: DataFrame) -> DataFrame:

@@ -43,16 +43,14 @@ def journals_with_status(journals: DataFrame, statuses: Sequence[str] = POSTED)
     return journals.where(F.col("status").isin(list(statuses)))
 
 
-def lines_of_journals(ledger: DataFrame, journals: DataFrame, key_sample: DataFrame | None = None) -> DataFrame:
+def lines_of_journals(ledger: DataFrame, journals: DataFrame) -> DataFrame:
     """Ledger lines whose journal is among ``journals`` (inner join on journal_id).
 
-    Journal headers are broadcast when they fit; otherwise the join is
-    shuffled, with journals holding more than 1% of the lines (found on
-    ``key_sample``, the ledger's journal_id column) salted over tasks.
+    Journal headers are broadcast when they fit. A journal holds few lines, so a
+    shuffled join needs no splitting of keys.
     """
     j = journals.select(F.col("journal_id").alias("_jid"))
-    out = skew_aware_join(ledger, j, "journal_id", "_jid", "inner", key_sample, "id" if key_sample is not None else None)
-    return out.drop("_jid")
+    return ledger.join(broadcast_if_small(j), F.col("journal_id") == F.col("_jid")).drop("_jid")
 
 
 def attach_rates(lines: DataFrame, rates: DataFrame, date_col: str = "date",
@@ -80,8 +78,7 @@ def posted_lines_eur(src: Sources, quote: str = "multiply",
     """
     if quote not in ("multiply", "divide"):
         raise ValueError(f"quote must be 'multiply' or 'divide', not {quote!r}")
-    sample = src.raw("ledger").select("journal_id") if src.path else None
-    lines = lines_of_journals(src.ledger, journals_with_status(src.journal_entries, statuses), sample)
+    lines = lines_of_journals(src.ledger, journals_with_status(src.journal_entries, statuses))
     lines = attach_rates(lines, src.fx_rates)
     acc = src.accounts.select(
         F.col("account_code").alias("_acc_code"), "account_type", "reporting_group", "is_pl_account"
@@ -90,8 +87,7 @@ def posted_lines_eur(src: Sources, quote: str = "multiply",
     crm = src.salesforce_customers.select(
         F.col("account_number").alias("_crm_account"), F.col("id").alias("salesforce_customer_id")
     ).where(F.col("_crm_account").isNotNull())
-    sample = src.raw("ledger").select("account_number") if src.path else None
-    lines = skew_aware_join(lines, crm, "account_number", "_crm_account", "left", sample, "id")
+    lines = skew_aware_join(lines, crm, "account_number", "_crm_account", "left", src.raw("ledger").select("account_number"), "id")
     convert = eur_multiply if quote == "multiply" else eur_divide
     return lines.select(
         F.col("id").alias("ledger_id"),

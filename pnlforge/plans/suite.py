@@ -1,8 +1,8 @@
 """The check suite: every declared check and control as one table of failure counts.
 
 Checks are declared as data: NOT NULL, UNIQUE, relationship and accepted
-values per model and column, plus the singular controls. NOT NULL checks
-of one model are fused into a single aggregate over one scan. The result
+values per model and column, plus the singular controls. NOT NULL, UNIQUE and
+relationship checks of one model share a single scan and aggregate. The result
 has one row per check: model, check, column and the number of failing
 rows (or values, for uniqueness and accepted values).
 """
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pnlforge.operators.checks import check_accepted_values, check_relationship, check_unique
+from pnlforge.operators.checks import check_accepted_values, column_faults
 from pnlforge.plans import controls, models, staging
 from pnlforge.session import checkpoint_root
 from pnlforge.sources.tables import Sources
@@ -77,10 +77,11 @@ def build_models(src: Sources, materialize: bool = True) -> dict[str, DataFrame]
     there instead of recomputing the joins per check.
     """
     lines = models.posted_lines_eur(src)
-    fact = models.pnl_monthly(lines)
     if materialize:
         checkpoint_root(src.spark)
         lines = lines.checkpoint()
+    fact = models.pnl_monthly(lines)
+    if materialize:
         fact = fact.checkpoint()
     return {
         "stg_ledger": staging.stg_ledger(src.raw("ledger")),
@@ -111,20 +112,24 @@ def _count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("failures"))
 
 
+def column_checks(models_by_name: dict[str, DataFrame], model: str) -> DataFrame:
+    """The declared NOT NULL, UNIQUE and relationship checks of one model."""
+    references = {col: (parent, field) for child, col, parent, field in RELATIONSHIPS if child == model}
+    checks = [("not_null", c, "null_rows") for c in NOT_NULL.get(model, [])]
+    checks += [("unique", c, "repeated_values") for c in UNIQUE.get(model, [])]
+    checks += [(f"relationships:{parent}", c, "orphan_rows") for c, (parent, _) in references.items()]
+    found = column_faults(models_by_name[model], [c for _, c, _ in checks if c not in UNIQUE.get(model, []) and c not in references],
+                          UNIQUE.get(model, []), {c: models_by_name[parent].select(field) for c, (parent, field) in references.items()})
+    counts = found.agg(*[F.coalesce(F.max(F.when(F.col("column_name") == column, F.col(measure))), F.lit(0)).alias(f"_{n}")
+                         for n, (_, column, measure) in enumerate(checks)])
+    rows = F.array(*[F.struct(F.lit(check).alias("check_name"), F.lit(column).alias("column_name"), F.col(f"_{n}").alias("failures"))
+                     for n, (check, column, _) in enumerate(checks)])
+    return counts.select(F.lit(model).alias("model"), F.inline(rows))
+
+
 def check_suite(src: Sources) -> DataFrame:
     m = build_models(src)
-    parts: list[DataFrame] = []
-    for model, cols in NOT_NULL.items():
-        agg = m[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
-        arr = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("failures")) for c in cols])
-        parts.append(agg.select(F.lit(model).alias("model"), F.lit("not_null").alias("check_name"),
-                                F.inline(arr)).select("model", "check_name", "column_name",
-                                                      F.col("failures").cast(T.LongType())))
-    for model, cols in UNIQUE.items():
-        for c in cols:
-            parts.append(_row(model, "unique", c, _count(check_unique(m[model], c))))
-    for model, col, parent, field in RELATIONSHIPS:
-        parts.append(_row(model, f"relationships:{parent}", col, _count(check_relationship(m[model], col, m[parent], field))))
+    parts = [column_checks(m, model) for model in NOT_NULL]
     for model, col, values in ACCEPTED:
         parts.append(_row(model, "accepted_values", col, _count(check_accepted_values(m[model], col, values))))
     parts.append(_row("stg_fx_rates", "fx_rates_unique_month_currency", None,

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 JSON_OPTIONS = {
@@ -36,6 +38,30 @@ def publish_table(df: DataFrame, path: str, partition_by: str | None = None,
     writer.parquet(path)
 
 
+def publish_version(df: DataFrame, path: str, partition_by: str | None = None) -> str:
+    """Store a full rebuild beside the earlier ones below ``path``; return its folder.
+
+    The newest complete version is the table (``latest_version``). Earlier ones stay,
+    so rows read from them remain readable and a stopped rebuild changes nothing;
+    removing old versions is left to whoever owns the folder.
+    """
+    latest = latest_version(df.sparkSession, path)
+    number = int(latest.rsplit("version=", 1)[1].split("-")[0]) + 1 if latest else 0
+    folder = f"{path}/version={number:08d}-{uuid.uuid4().hex[:8]}"
+    publish_table(df, folder, partition_by)
+    return folder
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the newest complete version below ``path``, or None."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    complete = files.globStatus(jvm.org.apache.hadoop.fs.Path(root, "version=*/_SUCCESS"))
+    names = sorted(s.getPath().getParent().getName() for s in complete or [])
+    return f"{path}/{names[-1]}" if names else None
+
+
 def json_records(df: DataFrame) -> DataFrame:
     """Each row as one JSON object text, NULLs written as null."""
     return df.select(F.to_json(F.struct(*df.columns), JSON_OPTIONS).alias("record"))

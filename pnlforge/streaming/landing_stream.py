@@ -16,102 +16,17 @@ kept so far takes its place, so the tables equal those of a batch load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pnlforge import schemas
-from pnlforge.operators.joins import broadcast_if_small
-from pnlforge.operators.keyed import first_row_per_key
-from pnlforge.plans.models import pnl_monthly, posted_lines_eur
-from pnlforge.plans.refresh import affected_months, read_versions, refresh_fact, store_fact
-from pnlforge.sources import landing
-from pnlforge.sources.tables import Sources, TableSet
-
-EPOCH = "load_epoch"
-LANDED = tuple(landing.LANDING_PATHS)
-
-
-def _cols(table: str) -> list[str]:
-    return [f.name for f in schemas.SOURCES[table].fields]
-
-
-def _file_status(spark: SparkSession, path: str):
-    """The Hadoop status of a path, or None if nothing is there."""
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getFileStatus(p) if fs.exists(p) else None
-
-
-def init_state(spark: SparkSession, source_dir: str, out: str) -> None:
-    """Write the stored tables as epoch -1, unless an earlier run into ``out`` has done so."""
-    src = Sources(spark, source_dir)
-    for table in LANDED:
-        path = f"{out}/{table}/{EPOCH}=-1"
-        if _file_status(spark, f"{path}/_SUCCESS"):
-            continue
-        rows = landing.stored_rows(src.raw_in_file_order(table), table)
-        key = schemas.KEYS[table]
-        (first_row_per_key(rows, key, landing.ORDER) if key else rows).write.mode("overwrite").parquet(path)
-
-
-def row_versions(spark: SparkSession, out: str, table: str, before_epoch: int | None = None) -> DataFrame:
-    """Every row written so far with its load order; a key has several when earlier files came late."""
-    df = spark.read.parquet(f"{out}/{table}")
-    return df if before_epoch is None else df.where(F.col(EPOCH) < before_epoch)
-
-
-def read_state(spark: SparkSession, out: str, table: str) -> DataFrame:
-    """The table as loaded so far. Stored rows always win, so only landed rows are compared."""
-    rows = row_versions(spark, out, table)
-    key = schemas.KEYS[table]
-    if key:
-        landed = first_row_per_key(rows.where(F.col(EPOCH) >= 0), key, landing.ORDER)
-        rows = rows.where(F.col(EPOCH) < 0).unionByName(landed)
-    return rows.select(*_cols(table))
-
-
-def state_tables(spark: SparkSession, source_dir: str, out: str) -> TableSet:
-    src = Sources(spark, source_dir)
-    t = {name: src.raw(name) for name in ("accounts",)}
-    for table in LANDED:
-        t[table] = read_state(spark, out, table)
-    return TableSet(spark, t)
-
-
-def _of_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """``rows`` of the keys in ``keys``; a micro-batch's keys are broadcast while they fit."""
-    return rows.join(broadcast_if_small(keys.select(key)), key, "left_semi")
-
-
-def apply_micro_batch(spark: SparkSession, batch: DataFrame, epoch: int, out: str) -> dict[str, DataFrame]:
-    """Apply one micro-batch of landing rows.
-
-    Returns per table the rows that it added and, for keys whose row it
-    replaced, the earlier rows too: both can change the fact.
-    """
-    staged = landing.stage_records(landing.parse_batches(batch), f"{out}/_staging/{EPOCH}={epoch}")
-    touched: dict[str, DataFrame] = {}
-    for table in LANDED:
-        new = landing.staged_accepted(staged[table], table)
-        key = schemas.KEYS[table]
-        if key:
-            firsts = first_row_per_key(new, key, landing.ORDER)
-            place = F.struct(*landing.ORDER)
-            known = _of_keys(row_versions(spark, out, table, epoch), firsts, key).groupBy(key).agg(
-                F.min(place).alias("_known"))
-            new = firsts.join(known, key, "left").where(F.col("_known").isNull() | (place < F.col("_known"))).drop("_known")
-        path = f"{out}/{table}/{EPOCH}={epoch}"
-        new.write.mode("overwrite").parquet(path)
-        added = spark.read.parquet(path)
-        touched[table] = _of_keys(row_versions(spark, out, table, epoch + 1), added, key) if key else added
-    landing.staged_quarantine(staged).write.mode("overwrite").parquet(f"{out}/quarantine/{EPOCH}={epoch}")
-    return touched
+from pnlforge.plans.refresh import first_fact, months_touched, read_versions, refresh_fact
+from pnlforge.sources.landing_store import apply_load, file_status, init_state, read_state, state_tables
 
 
 def landing_source(spark: SparkSession, source_dir: str) -> tuple[str, str | None]:
     """Where landing files stream from: the ``landing_batches.parquet`` data set
     when it is a folder of files, else the source folder filtered to that file."""
     path = f"{source_dir.rstrip('/')}/landing_batches.parquet"
-    status = _file_status(spark, path)
+    status = file_status(spark, path)
     if status and status.isDirectory():
         return path, None
     return source_dir, "landing_batches*.parquet"
@@ -149,7 +64,7 @@ def stream_landing_batches(spark: SparkSession, source_dir: str, landing_dir: st
     init_state(spark, source_dir, out)
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        apply_micro_batch(spark, batch, epoch, out)
+        apply_load(spark, batch, epoch, out)
 
     q = _stream(spark, landing_dir, out, handler, pattern=pattern)
     q.awaitTermination()
@@ -165,16 +80,12 @@ def stream_pnl_monthly(spark: SparkSession, source_dir: str, landing_dir: str, o
     or new CRM matches, months with new rates).
     """
     init_state(spark, source_dir, out)
-    fact_path = f"{out}/pnl_monthly"
-    if not _file_status(spark, f"{fact_path}/months/version=-1/_SUCCESS"):
-        store_fact(pnl_monthly(posted_lines_eur(state_tables(spark, source_dir, out))), fact_path, -1)
+    fact_path = first_fact(spark, source_dir, out)
 
     def handler(batch: DataFrame, epoch: int) -> None:
-        touched = apply_micro_batch(spark, batch, epoch, out)
+        touched = apply_load(spark, batch, epoch, out)
         tables = state_tables(spark, source_dir, out)
-        months = affected_months(tables.ledger, touched["ledger"], touched["journal_entries"],
-                                 touched["salesforce_customers"], touched["fx_rates"])
-        refresh_fact(tables, months, fact_path, epoch)
+        refresh_fact(tables, months_touched(tables, touched), fact_path, epoch)
 
     q = _stream(spark, landing_dir, out, handler, pattern=pattern)
     q.awaitTermination()

@@ -6,6 +6,9 @@ import datetime as dt
 import tempfile
 
 from pnlforge import schemas
+from pnlforge.operators.keyed import first_row_per_key
+from pnlforge.sources import landing
+from pnlforge.sources.tables import Sources
 
 D = dt.date
 TS = dt.datetime
@@ -71,3 +74,14 @@ def write_tables(spark, tables: dict[str, list[tuple]], folder: str | None = Non
         schema = schemas.LANDING_BATCHES if name == "landing_batches" else schemas.SOURCES[name]
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
     return folder
+
+
+def plain_load(spark, folder: str, batches, staging: str) -> dict:
+    """The landed tables after one load of all ``batches``: stored rows first, then accepted ones, the first row per key."""
+    staged = landing.stage_records(landing.parse_batches(batches), staging)
+    tables = {}
+    for table in landing.LANDING_PATHS:
+        rows = landing.stored_rows(Sources(spark, folder).raw_in_file_order(table), table).unionByName(landing.staged_accepted(staged[table], table))
+        key = schemas.KEYS[table]
+        tables[table] = (first_row_per_key(rows, key, landing.ORDER) if key else rows).select(*schemas.SOURCES[table].names)
+    return tables

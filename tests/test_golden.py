@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pnlforge import jobs, schemas
+from pnlforge import jobs
+from pnlforge.sources.sinks import latest_version
 from tests.builders import golden_tables, write_tables
 
 D = dt.date
@@ -106,21 +107,37 @@ def test_first_row_in_file_order_wins(spark):
     assert conflicts == [("J1", 2, "posted")]
 
 
-def test_adding_missing_members_twice_adds_nothing(spark):
-    from pnlforge.plans import dimensions
-    from pnlforge.sources.tables import Sources
-
+def test_adding_missing_members_twice_adds_nothing(spark, tmp_path):
     t = golden_tables()
     t["ledger"][0] = t["ledger"][0][:8] + ("ENT9", "AT") + t["ledger"][0][10:]
-    src = write_tables(spark, t)
-    got = rows(jobs.add_missing_dimension_members(spark, src), "dimension", "member_text")
+    src, out = write_tables(spark, t), str(tmp_path / "dimensions")
+    got = rows(jobs.add_missing_dimension_members(spark, src, out), "dimension", "member_text")
     assert got == [("entity_code", "ENT9"), ("territory", "AT")]
-    s = Sources(spark, src)
-    dims = {tname: s.raw(tname) for _, tname in schemas.DIMENSIONS}
-    added = dimensions.missing_dimension_members(s.ledger, dims)
-    extended = dimensions.with_added_members(dims, added)
-    assert dimensions.missing_dimension_members(s.ledger, extended).count() == 0
-    assert extended["territories"].where("territory = 'AT'").first()["region"] is None
+    assert jobs.add_missing_dimension_members(spark, src, out).isEmpty()
+    territories = spark.read.parquet(latest_version(spark, f"{out}/territories"))
+    assert sorted(map(tuple, territories.collect())) == [("AT", None, None, None), ("CZ", "Czechia", "EMEA", "EU")]
+
+
+def test_rebuilt_fact_leaves_earlier_rows_readable(spark, tmp_path):
+    t, out = golden_tables(), str(tmp_path / "fact")
+    first = jobs.pnl_monthly(spark, write_tables(spark, t), out)
+    before = first.count()
+    t["ledger"] = t["ledger"][:1]
+    assert jobs.pnl_monthly(spark, write_tables(spark, t), out).count() == 1 < before == first.count()
+
+
+def test_margin_gaps(spark):
+    """Overall: revenue 1500, expense 300, margin 80 %. Worked out by hand for two entities in two territories."""
+    t = golden_tables()
+    day = t["ledger"][0][4]
+    spec = [("A", "ENT1", "CZ", "4000", 1000.0), ("B", "ENT1", "CZ", "5000", 100.0), ("C", "ENT2", "DE", "4000", 500.0), ("D", "ENT2", "DE", "5000", 200.0)]
+    t["ledger"] = [(i, "J1", 1, account, day, "EUR", amount, 1.0, entity, territory, "BU1", "GroupA", False, False)
+                   for i, entity, territory, account, amount in spec]
+    src = write_tables(spark, t)
+    # ENT1 and CZ: 90 % margin, 10 points above; ENT2 and DE: 60 %, 20 points below.
+    for job, names in ((jobs.margin_gap_by_entity, ("ENT1", "ENT2")), (jobs.margin_gap_by_territory, ("CZ", "DE"))):
+        got = sorted((r[0], *map(float, r[1:])) for r in job(spark, src).collect())
+        assert got == [(names[0], 90.0, 80.0, 10.0), (names[1], 60.0, 80.0, -20.0)]
 
 
 def test_check_suite_counts_planted_faults(spark):

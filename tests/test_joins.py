@@ -23,6 +23,8 @@ def test_salted_join_equals_plain_join(spark, sf001):
         plain = big.join(small, F.col("account_number") == F.col("_a"), how)
         salted = salted_join(big, small, "account_number", "_a", how, [10001, 10002], "id", buckets=7)
         assert Counter(map(tuple, salted.collect())) == Counter(map(tuple, plain.collect()))
+        none_hot = salted_join(big, small, "account_number", "_a", how, [], "id")
+        assert Counter(map(tuple, none_hot.collect())) == Counter(map(tuple, plain.collect()))
     forced = skew_aware_join(big, small, "account_number", "_a", "left",
                              src.raw("ledger").select("account_number"), "id", max_bytes=0)
     plain = big.join(small, F.col("account_number") == F.col("_a"), "left")

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from pnlforge import jobs, schemas
 from pnlforge.plans import extracts, models, refresh
-from pnlforge.sources import landing
+from pnlforge.sources import landing, landing_store
 from pnlforge.sources.jsonpath import is_json, json_value
 from pnlforge.sources.tables import Sources, TableSet
 from pnlforge.streaming import landing_stream
-from tests.builders import golden_tables, write_tables
+from tests.builders import golden_tables, plain_load, write_tables
 
 TS = dt.datetime
 
@@ -93,22 +93,62 @@ def test_quarantine_reasons(spark, landed):
 
 
 def test_other_tables_and_reload(spark, landed, tmp_path):
-    stored = landing.stored_tables(spark, landed)
     batches = spark.read.parquet(f"{landed}/landing_batches.parquet")
-    result = landing.load_landing(stored, batches, str(tmp_path / "s1"))
-    journals = {r["journal_id"]: r["status"] for r in result.tables["journal_entries"].collect()}
+    out = str(tmp_path / "out")
+    jobs.load_landing_batches(spark, landed, out)
+    tables = {t: landing_store.read_state(spark, out, t) for t in landing_store.LANDED}
+    want = {t: sorted(map(str, rows.collect())) for t, rows in plain_load(spark, landed, batches, str(tmp_path / "stage")).items()}
+    assert {t: sorted(map(str, rows.collect())) for t, rows in tables.items()} == want
+    journals = {r["journal_id"]: r["status"] for r in tables["journal_entries"].collect()}
     assert journals == {"J1": "posted", "J2": "unposted", "J3": "error", "J4": "posted"}
-    crm = {r["id"]: r["name"] for r in result.tables["salesforce_customers"].collect()}
+    crm = {r["id"]: r["name"] for r in tables["salesforce_customers"].collect()}
     assert crm["SF1"] == "Hotel One" and crm["SF4"] == "Hotel Four"
-    assert result.tables["fx_rates"].count() == 5
-    # the same files arriving again (new batch ids, later) change no keyed table
-    from pyspark.sql import functions as F
-    again = batches.unionByName(batches.select((F.col("batch_id") + 100).alias("batch_id"), "file_name",
-                                               (F.col("received_at") + F.expr("interval 1 day")).alias("received_at"),
-                                               "payload"))
-    result2 = landing.load_landing(stored, again, str(tmp_path / "s2"))
+    assert tables["fx_rates"].count() == 5
+    # loading the same batches again changes no table; the same files under new numbers change no keyed one
+    jobs.load_landing_batches(spark, landed, out)
+    assert {t: sorted(map(str, landing_store.read_state(spark, out, t).collect())) for t in tables} == want
+    landing_store.load_pending(spark, landed, batches.withColumn("batch_id", F.col("batch_id") + 100), out)
     for t in ("ledger", "journal_entries", "salesforce_customers"):
-        assert Counter(map(tuple, result2.tables[t].collect())) == Counter(map(tuple, result.tables[t].collect()))
+        assert sorted(map(str, landing_store.read_state(spark, out, t).collect())) == want[t]
+
+
+def test_new_rows_are_checked_before_any_table_changes(spark):
+    row = {c: None for c in schemas.LEDGER.names}
+    for bad in ([row], [row | {"id": "x" * 65}], [row | {"id": "a"}, row | {"id": "a"}], [row | {"id": "a", "currency": "EURO"}]):
+        with pytest.raises(ValueError, match="no table was changed"):
+            landing_store.check_added(spark.createDataFrame([tuple(r.values()) for r in bad], schemas.LEDGER), "ledger")
+    landing_store.check_added(spark.createDataFrame([tuple((row | {"id": "a"}).values())], schemas.LEDGER), "ledger")
+
+
+def test_monthly_loads(spark, tmp_path):
+    docs = [{"ledger": {"lines": [_line("L30", 1.0), _line("L1", 5.0), _line(None, 1.0), {}]}}, {"ledger": {"lines": [_line("L30", 2.0), _line("L31", 1.0)]}},
+            {"ledger": {"lines": [_line("L31", 3.0), _line("L31", 4.0), _line("L32", 4.0)]}, "fx_rates": {"rates": [{"month": "2026-05"}]}}]
+    rows = [(1, "a", TS(2026, 3, 6), json.dumps(docs[0])), (2, "b", TS(2026, 3, 7), "{"), (3, "c", TS(2026, 4, 1), json.dumps(docs[1])),
+            (4, "d", TS(2026, 6, 30), json.dumps(docs[2]))]  # made-up documents, one corrupted on purpose
+    folder, out = write_tables(spark, golden_tables() | {"landing_batches": rows}), str(tmp_path / "out")
+    want = [(dt.date(2026, 3, 1), 2, 1, 1, 1, 1, 10), (dt.date(2026, 4, 1), 1, 0, 0, 1, 1, 11), (dt.date(2026, 6, 1), 1, 0, 0, 1, 2, 12)]
+    landing_store.load_pending(spark, folder, spark.createDataFrame(rows[:2], schemas.LANDING_BATCHES), out)  # a run that stopped after March
+    for _ in range(2):
+        assert sorted(map(tuple, jobs.monthly_landing_loads(spark, folder, out).collect())) == want
+        assert landing_store.read_state(spark, out, "fx_rates").count() == 5
+    amounts = {r["id"]: r["amount"] for r in landing_store.read_state(spark, out, "ledger").collect()}
+    assert (len(amounts), amounts["L1"], amounts["L30"], amounts["L31"]) == (12, 100.0, 1.0, 1.0)
+    empty = write_tables(spark, golden_tables())
+    assert jobs.monthly_landing_loads(spark, empty, str(tmp_path / "none")).isEmpty()
+
+
+def test_refresh_goes_on_from_the_stored_fact(spark, tmp_path):
+    """One new line renews its own month and leaves the files of other months alone."""
+    rows = [(n, "f", TS(2026, 4, n), json.dumps({"ledger": {"lines": [_line(f"L3{n}", 1.0, date="2026-03-09", journal_id="J1")]}})) for n in (1, 2)]
+    folder, out = write_tables(spark, golden_tables() | {"landing_batches": rows[:1]}), str(tmp_path / "out")
+    first = jobs.refresh_pnl_monthly_incremental(spark, folder, out)
+    before = first.count()
+    write_tables(spark, {"landing_batches": rows}, folder)
+    second = jobs.refresh_pnl_monthly_incremental(spark, folder, out)
+    want = models.pnl_monthly(models.posted_lines_eur(landing_store.state_tables(spark, folder, out)))
+    assert Counter(map(tuple, second.collect())) == Counter(map(tuple, want.collect()))
+    assert [r[0] for r in spark.read.parquet(f"{out}/pnl_monthly/months").where("version = 1").select("pnl_month").collect()] == [dt.date(2026, 3, 1)]
+    assert first.count() == before
 
 
 def test_stream_equals_batch_and_resumes(spark, landed, tmp_path):
@@ -154,10 +194,9 @@ def test_stream_keeps_the_batch_rows_when_files_come_in_the_wrong_order(spark, t
     assert dt.date(2024, 1, 1) in {r["pnl_month"] for r in first.collect()}
     _land(spark, rows[:1], land, "2")
     fact = landing_stream.stream_pnl_monthly(spark, folder, land, out)
-    want = landing.load_landing(landing.stored_tables(spark, folder),
-                                spark.read.parquet(f"{folder}/landing_batches.parquet"), str(tmp_path / "stage"))
-    for table, df in want.tables.items():
-        got = landing_stream.read_state(spark, out, table)
+    want = plain_load(spark, folder, spark.read.parquet(f"{folder}/landing_batches.parquet"), str(tmp_path / "stage"))
+    for table, df in want.items():
+        got = landing_store.read_state(spark, out, table)
         assert Counter(map(tuple, got.collect())) == Counter(map(tuple, df.collect())), table
     rebuilt = _full_fact_after_load(spark, folder, str(tmp_path / "stage2"))
     assert Counter(map(tuple, fact.collect())) == Counter(map(tuple, rebuilt.select(*refresh.FACT_COLUMNS).collect()))
@@ -171,9 +210,8 @@ def test_stream_job_matches_batch_job(spark, landed):
 
 def _full_fact_after_load(spark, folder, tmp):
     src = Sources(spark, folder)
-    result = landing.load_landing(landing.stored_tables(spark, folder),
-                                  spark.read.parquet(f"{folder}/landing_batches.parquet"), tmp)
-    return models.pnl_monthly(models.posted_lines_eur(TableSet(spark, {**result.tables, "accounts": src.accounts})))
+    tables = plain_load(spark, folder, spark.read.parquet(f"{folder}/landing_batches.parquet"), tmp)
+    return models.pnl_monthly(models.posted_lines_eur(TableSet(spark, {**tables, "accounts": src.accounts})))
 
 
 @pytest.mark.parametrize("use_odd", [False, True])
@@ -212,8 +250,6 @@ def test_profile_and_json_paths(spark, landed):
 
 
 def test_export_round_trip(spark, sf0001):
-    from pyspark.sql import functions as F
-
     records = jobs.export_landing_json(spark, sf0001)
     for name in ("ledger", "journal_entries", "fx_rates"):
         schema = schemas.SOURCES[name]
