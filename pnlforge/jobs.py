@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from pnlforge import schemas
 from pnlforge.plans import (
-    analytics, closing, controls, customers, dimensions, extracts, fx, journals, models, monthly_loads, refresh, reports,
+    analytics, checked_build, closing, controls, corrections, customers, dimensions, extracts, fx, journals, models, monthly_loads,
+    outcomes, refresh, reports,
 )
 from pnlforge.session import new_run_dir, table_path
 from pnlforge.sources import landing, landing_store, sinks
@@ -289,6 +290,16 @@ def orphan_references(spark, source_dir):
     return controls.orphan_references(Sources(spark, source_dir))
 
 
+def ledger_row_outcomes(spark, source_dir):
+    """What became of every ledger row received, per month and entity; faulty rows are set aside."""
+    return outcomes.ledger_row_outcomes(Sources(spark, source_dir), new_run_dir(spark, "row-outcomes"))
+
+
+def build_checked_models(spark, source_dir, target=None):
+    """Build and check the models in order; publish nothing that depends on one whose checks fail."""
+    return checked_build.build_checked_models(Sources(spark, source_dir), target or new_run_dir(spark, "checked-models"))
+
+
 def check_suite(spark, source_dir):
     """All declared checks and controls as one table of failure counts."""
     from pnlforge.plans.suite import check_suite as run
@@ -362,6 +373,19 @@ def customer_identity_clusters(spark, source_dir):
     return customers.customer_identity_clusters(src.salesforce_customers, src.business_central_customers)
 
 
+def customer_master(spark, source_dir, target=None):
+    """One record per account number from CRM, ERP and ledger with its P&L, stored as a table."""
+    path = target or f"{new_run_dir(spark, 'customer-master')}/customer_master"
+    return spark.read.parquet(sinks.publish_version(customers.customer_master(Sources(spark, source_dir)), path))
+
+
+def customer_record_history(spark, source_dir):
+    """Every version of each CRM customer, when it was valid and the revenue booked meanwhile, stored as a table."""
+    out = new_run_dir(spark, "customer-history")
+    history = customers.customer_record_history(Sources(spark, source_dir), _batches(spark, source_dir), f"{out}/_staging")
+    return spark.read.parquet(sinks.publish_version(history, f"{out}/history"))
+
+
 def derive_dimension_members(spark, source_dir):
     """Distinct members of the five dimensions as used by the ledger."""
     return dimensions.derive_dimension_members(Sources(spark, source_dir).ledger)
@@ -494,6 +518,12 @@ def monthly_landing_loads(spark, source_dir, target=None):
     return monthly_loads.load_by_month(spark, source_dir, _batches(spark, source_dir), target or new_run_dir(spark, "monthly-loads"))
 
 
+def apply_landing_corrections(spark, source_dir, target=None):
+    """Load the landing batches with corrected records replacing stored ones; return the rebuilt fact."""
+    out = target or new_run_dir(spark, "corrections")
+    return refresh.read_fact(spark, corrections.apply_corrections(Sources(spark, source_dir), _batches(spark, source_dir), out))
+
+
 def load_source_extracts(spark, source_dir):
     """Load complete source extracts into all eleven tables and build the fact; return the records added."""
     src = Sources(spark, source_dir)

@@ -48,5 +48,12 @@ def first_row_per_key(
     )
 
 
+def last_row_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], null_keys: Sequence[str] = ()) -> DataFrame:
+    """Keep, per key, the last row in ``order``; drop rows whose key is NULL, but for the columns in ``null_keys``."""
+    given = df.where(" and ".join(f"`{k}` is not null" for k in keys if k not in null_keys))
+    w = Window.partitionBy(*keys).orderBy(*[F.desc(c) for c in order])
+    return given.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
 def drop_order(df: DataFrame) -> DataFrame:
     return df.drop(*ORDER_COLS)

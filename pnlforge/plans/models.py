@@ -69,10 +69,11 @@ def attach_rates(lines: DataFrame, rates: DataFrame, date_col: str = "date",
     return lines.join(broadcast_if_small(r), cond, "left").drop("_fx_month", "_fx_currency")
 
 
-def posted_lines_eur(src: Sources, quote: str = "multiply",
-                     statuses: Sequence[str] = POSTED) -> DataFrame:
+def posted_lines_eur(src: Sources, quote: str = "multiply", statuses: Sequence[str] = POSTED, with_crm: bool = True) -> DataFrame:
     """One row per posted ledger line in EUR, with account class and CRM customer.
 
+    Without ``with_crm`` no line is matched, nor repeated for several CRM records of its account.
+
     ``quote='multiply'`` multiplies by the rate as the rate table is
     declared; ``'divide'`` reads it as units per EUR and divides.
     """
@@ -84,10 +85,13 @@ def posted_lines_eur(src: Sources, quote: str = "multiply",
         F.col("account_code").alias("_acc_code"), "account_type", "reporting_group", "is_pl_account"
     )
     lines = lines.join(broadcast_if_small(acc), F.col("account_code") == F.col("_acc_code"), "left")
-    crm = src.salesforce_customers.select(
-        F.col("account_number").alias("_crm_account"), F.col("id").alias("salesforce_customer_id")
-    ).where(F.col("_crm_account").isNotNull())
-    lines = skew_aware_join(lines, crm, "account_number", "_crm_account", "left", src.raw("ledger").select("account_number"), "id")
+    if with_crm:
+        crm = src.salesforce_customers.select(
+            F.col("account_number").alias("_crm_account"), F.col("id").alias("salesforce_customer_id")
+        ).where(F.col("_crm_account").isNotNull())
+        lines = skew_aware_join(lines, crm, "account_number", "_crm_account", "left", src.raw("ledger").select("account_number"), "id")
+    else:
+        lines = lines.withColumn("salesforce_customer_id", F.lit(None).cast("string"))
     convert = eur_multiply if quote == "multiply" else eur_divide
     return lines.select(
         F.col("id").alias("ledger_id"),

@@ -69,6 +69,23 @@ ACCEPTED = [
 ]
 
 
+def staging_models(src: Sources) -> dict[str, DataFrame]:
+    """The source tables as given, under the names that models and reports use."""
+    return {
+        "stg_ledger": staging.stg_ledger(src.raw("ledger")),
+        "stg_journal_entries": staging.stg_journal_entries(src.raw("journal_entries")),
+        "stg_accounts": staging.stg_accounts(src.accounts),
+        "stg_fx_rates": staging.stg_fx_rates(src.fx_rates),
+        "stg_salesforce_customers": staging.stg_salesforce_customers(src.salesforce_customers),
+        "stg_business_central_customers": staging.stg_business_central_customers(src.business_central_customers),
+        "stg_entity_codes": staging.stg_entity_codes(src.raw("entity_codes")),
+        "stg_territories": staging.stg_territories(src.raw("territories")),
+        "stg_business_units": staging.stg_business_units(src.raw("business_units")),
+        "stg_consolidation_groups": staging.stg_consolidation_groups(src.raw("consolidation_groups")),
+        "stg_ix_codes": staging.stg_ix_codes(src.raw("ix_codes")),
+    }
+
+
 def build_models(src: Sources, materialize: bool = True) -> dict[str, DataFrame]:
     """The staging models (tables as given, renamed), the line model and the fact.
 
@@ -83,21 +100,7 @@ def build_models(src: Sources, materialize: bool = True) -> dict[str, DataFrame]
     fact = models.pnl_monthly(lines)
     if materialize:
         fact = fact.checkpoint()
-    return {
-        "stg_ledger": staging.stg_ledger(src.raw("ledger")),
-        "stg_journal_entries": staging.stg_journal_entries(src.raw("journal_entries")),
-        "stg_accounts": staging.stg_accounts(src.accounts),
-        "stg_fx_rates": staging.stg_fx_rates(src.fx_rates),
-        "stg_salesforce_customers": staging.stg_salesforce_customers(src.salesforce_customers),
-        "stg_business_central_customers": staging.stg_business_central_customers(src.business_central_customers),
-        "stg_entity_codes": staging.stg_entity_codes(src.raw("entity_codes")),
-        "stg_territories": staging.stg_territories(src.raw("territories")),
-        "stg_business_units": staging.stg_business_units(src.raw("business_units")),
-        "stg_consolidation_groups": staging.stg_consolidation_groups(src.raw("consolidation_groups")),
-        "stg_ix_codes": staging.stg_ix_codes(src.raw("ix_codes")),
-        "int_ledger_posted_eur": lines,
-        "fct_pnl_monthly": fact,
-    }
+    return staging_models(src) | {"int_ledger_posted_eur": lines, "fct_pnl_monthly": fact}
 
 
 def _row(model: str, check: str, column: str | None, failures) -> DataFrame:
