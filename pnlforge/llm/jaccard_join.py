@@ -257,7 +257,13 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
 
 
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """The document with the smallest id of every group of similar ones; documents without words all stay."""
-    groups = similar_documents(docs, shingle_words, percent)
+    """The document with the smallest id of every group of similar ones; documents without words all stay.
+
+    Rows that repeat an id are documents of their own. If there are any, rows count by their place in the table instead.
+    """
+    row, rows = "doc_id", docs
+    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        row, rows = "_row", stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+    groups = similar_documents(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, percent)
     dropped = stored(groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_dropped")))
-    return docs.join(broadcast_rows(dropped), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    return rows.join(broadcast_rows(dropped), F.col(row) == F.col("_dropped"), "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -25,7 +25,7 @@ LEAF_POINTS = 512
 CONFIDENCE = 0.98
 #: Vectors under one tree, and queries that one task answers against them.
 BLOCK_VECTORS, BLOCK_QUERIES = 8_192, 4_096
-#: Vectors kept beyond those asked for: the query itself, and ties that rounding may put in another order.
+#: Vectors kept beyond those asked for: the query itself, and ties that rounding may put in another order. More ties are looked up one by one.
 SPARE = 8
 
 
@@ -63,8 +63,8 @@ class ProjectionTree:
         self.high = np.array([points[own].max(axis=0) for own in self.leaves])
         self.limit = chi_square_quantile(CONFIDENCE, PROJECTED)
 
-    def nearest(self, queries: np.ndarray, count: int) -> np.ndarray:
-        """Places of the ``count`` vectors found nearest to each query (rows), -1 where there are fewer.
+    def nearest(self, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Places of the ``count`` vectors found nearest to each query (rows), -1 where there are fewer, and their inner products.
 
         All queries go through their leaves together, the nearest leaf first,
         so that those which meet in a leaf are verified by one matrix product.
@@ -89,7 +89,27 @@ class ProjectionTree:
                 best = np.argpartition(-every, count - 1, axis=1)[:, :count]
                 names = np.concatenate((found[rows], np.broadcast_to(own, (len(rows), len(own)))), axis=1)
                 scores[rows], found[rows] = np.take_along_axis(every, best, 1), np.take_along_axis(names, best, 1)
-        return found
+        return found, scores
+
+
+def nearest_places(tree: ProjectionTree, queries: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and place that hold the ``count`` nearest of each query, equal scores by place, and perhaps some more.
+
+    Where ties with the last of them fill all spare places, further ones may have been
+    left out: those queries are held against every vector.
+    """
+    found, scores = tree.nearest(queries, count + SPARE)
+    last = -np.partition(-scores, count - 1, axis=1)[:, count - 1]
+    slack = 1e-9 * (tree.norm + (queries**2).sum(axis=1))
+    tied = np.isfinite(last) & (scores.min(axis=1) >= last - slack)
+    rows, column = np.nonzero((found >= 0) & ~tied[:, None])
+    pairs = [(rows, found[rows, column])]
+    for row in np.flatnonzero(tied):
+        near = np.flatnonzero(tree.vectors @ queries[row] >= last[row] - slack[row])
+        exact = inner_products(tree.vectors[near], queries[row])
+        best = near[np.lexsort((near, -exact))[:count]]
+        pairs.append((np.full(len(best), row), best))
+    return tuple(np.concatenate(side) for side in zip(*pairs))
 
 
 def inner_products(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -127,14 +147,15 @@ def nearest_vectors(vectors: DataFrame, is_query: str, count: int = 20) -> DataF
         ids, data = own["vec_id"].to_numpy(), np.stack(own["embedding"]).astype(np.float64) + 0.0
         # Equal vectors are searched once. Of their ids, the smallest count + 1 can be among the nearest.
         _, first, kind = np.unique(data.view(np.dtype((np.void, data.shape[1] * 8))).ravel(), return_index=True, return_inverse=True)
+        # Kinds are numbered by their smallest id, so that ties between them go to it.
+        by_id = np.argsort(first)
+        first, kind = first[by_id], np.argsort(by_id)[kind]
         members = np.argsort(kind, kind="stable")
         starts = np.searchsorted(kind[members], np.arange(len(first) + 1))
         sizes = np.minimum(np.diff(starts), count + 1)
 
         asked, points = queries["vec_id"].to_numpy(), np.stack(queries["embedding"]).astype(np.float64)
-        near = ProjectionTree(data[first]).nearest(points, count + SPARE)
-        query, column = np.nonzero(near >= 0)
-        kinds = near[query, column]
+        query, kinds = nearest_places(ProjectionTree(data[first]), points, count + 1)  # one more, as a query meets itself
         score = inner_products(data[first[kinds]], points[query])
         within = np.arange(sizes[kinds].sum()) - np.repeat(np.cumsum(sizes[kinds]) - sizes[kinds], sizes[kinds])
         met = ids[members[np.repeat(starts[kinds], sizes[kinds]) + within]]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from pnlforge.llm.contamination import find_contamination, remove_contamination
-from pnlforge.llm.jaccard_join import similar_documents
+from pnlforge.llm.jaccard_join import keep_one_of_each, similar_documents
 from pnlforge.llm.language import fit_languages, identify_languages
 from pnlforge.llm.mixing import emit_mix, mix_sources
 from pnlforge.llm.passages import repeated_passages
@@ -90,6 +90,9 @@ def test_nearest_vectors(spark):
     got = [(r.rank, r.vec_id, r.score) for r in nearest_vectors(table, "vec_id = 0", 4).orderBy("rank").collect()]
     assert got == [(1, 2, 4.0), (2, 5, 4.0), (3, 8, 4.0), (4, 1, 3.0)]
     assert nearest_vectors(table.limit(0), "vec_id = 0").count() == 0
+    # A hundred different vectors of equal score: the smallest ids are due.
+    tied = spark.createDataFrame([(n, [1.0, (n * 37 % 101) / 7.0]) for n in range(1, 101)] + [(0, [1.0, 0.0])], table.schema)
+    assert [r.vec_id for r in nearest_vectors(tied, "vec_id = 0", 20).orderBy("rank").collect()] == [*range(1, 21)]
 
 
 def test_best_branch_of_a_reply_tree(spark):
@@ -105,4 +108,23 @@ def test_best_branch_of_a_reply_tree(spark):
 def test_pipeline_keeps_clean_documents(spark, sf0001):
     docs = corpus_pipeline.known_languages(spark, spark.read.parquet(f"{sf0001}/documents.parquet"), sf0001)
     assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars"]
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(setting, 777)
     assert corpus_pipeline.run(spark, sf0001).count() > 0
+    assert spark.conf.get(setting) == "777"
+
+
+def test_pipeline_without_labels_and_with_clashing_columns(spark, sf0001):
+    extra = "language string, contamination string, pii string, component_id string"
+    rows = [(n, f"number{n} " + " ".join(f"w{n}x{k}" for k in range(30)), None, "a", 1, "l", "c", "p", "i") for n in range(5)]  # made-up documents
+    docs = spark.createDataFrame([*rows, (9, "12 34", None, "a", 1, "l", "c", "p", "i")], "doc_id long, text string, lang string, source string, n_chars long, " + extra)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf0001)
+    assert sorted(r[0] for r in docs.collect()) == [0, 1, 2, 3, 4]
+    assert docs.select("lang", "language", "contamination", "pii", "component_id").distinct().collect() == [(None, "l", "c", "p", "i")]
+
+
+def test_repeated_ids_are_documents_of_their_own(spark):
+    rows = [(1, LONG), (2, LONG), (2, "clean and short"), (3, "other"), (3, "other")]  # made-up documents
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted([LONG, "clean and short", "other"])
