@@ -8,7 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlforge.llm.spans import Span, replace_spans, sha256_hex, span_list
+from pnlforge.llm.spans import Span, apart, replace_spans, sha256_hex, span_list
 
 #: Kinds that are reported on their pattern and checksum alone, in reporting order.
 KINDS = ("email", "ip", "card", "phone")
@@ -104,11 +104,12 @@ def scored_spans(text: str, taken: list[Span]) -> list[Span]:
     if not DIGIT.search(text):
         return found
     for kind, places in (("iban", ibans(text)), ("account", [m.span() for m in ACCOUNT.finditer(text)])):
+        likely = []
         for start, end in places:
             near = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
-            score = BASE_SCORE[kind] + (CONTEXT_SCORE if CONTEXT[kind].search(near) else 0)
-            if score >= MIN_SCORE and not any(s < end and start < e for _, s, e in [*taken, *found]):
-                found.append((kind, start, end))
+            if BASE_SCORE[kind] + (CONTEXT_SCORE if CONTEXT[kind].search(near) else 0) >= MIN_SCORE:
+                likely.append((kind, start, end))
+        found += apart(likely, [*taken, *found])
     return found
 
 

@@ -1,8 +1,9 @@
 """Secrets in texts: fixed patterns, and literals assigned to names that sound secret.
 
-Source code and configuration lines are read as pairs of a name and a value.
-A value that is itself a name assigned earlier stands for that name's literal,
-so ``k = "x9..."`` followed by ``password = k`` reports the literal of ``k``.
+Source code and configuration are read as names and the literals assigned to
+them: quoted, in triple quotes, with escaped quotes, joined from several parts
+or bare. A name in a value stands for the literals it was assigned earlier, so
+``k = "x9..."`` followed by ``password = k`` reports the literal of ``k``.
 """
 
 from __future__ import annotations
@@ -10,12 +11,13 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pnlforge.llm.spans import Span, sha256_hex, span_list
+from pnlforge.llm.spans import Span, sha256_hex, span_list, uncovered
 
 #: Kinds found by pattern, in reporting order; ``literal`` comes from the lexer.
 KINDS = ("assign", "access", "hex")
@@ -26,10 +28,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 MIN_ASSIGNED = 12
 
-#: ``name = value``, ``name: value`` or ``"name": value`` on one line; the value is quoted or bare.
-PAIR = re.compile(
-    r"""(?<![\w.-])([A-Za-z_][\w.-]{0,79})["']?[ \t]*(?::=|=>|=|:)[ \t]*"""
-    r"""(?:"([^"\n]++)"|'([^'\n]++)'|([^\s"',;(){}\[\]]++))""", re.A)
+#: What stands before a value: ``name =``, ``name:``, ``"name": `` and the like.
+TARGET = re.compile(r"""(?<![\w.-])([A-Za-z_][\w.-]*+)["']?[ \t]*+(?::=|=>|=(?!=)|:)[ \t]*+""", re.A)
+#: A further name before the same value, as in ``a = b = 1`` or ``a: str = ""``.
+NEXT_TARGET = re.compile(r"([A-Za-z_][\w.-]*+)[ \t]++=(?!=)[ \t]*+", re.A)
+#: A string literal; the group that matched holds its contents.
+STRING = re.compile(
+    r'''[bBfFrRuU]{0,2}(?:"""((?:[^"\\]|\\.|"(?!""))*+)"""|"((?:[^"\\\n]|\\.)*+)"'''
+    r"""|'''((?:[^'\\]|\\.|'(?!''))*+)'''|'((?:[^'\\\n]|\\.)*+)'|`((?:[^`\\]|\\.)*+)`)""", re.S)
+BARE = re.compile(r"""[^\s"'`,;(){}\[\]]++""")
+#: What joins two parts of one value: a plus sign, a continued line, or only blanks between two strings.
+JOINT = re.compile(r"""\s*+\+\s*+|[ \t]*+\\\r?\n\s*+|[ \t]*+(?=[bBfFrRuU]{0,2}["'])""")
+JOINT_IN_BRACKETS = re.compile(r"""\s*+\+\s*+|\s*+(?=[bBfFrRuU]{0,2}["'])""")
 #: Parts of a name and how strongly they suggest a secret value.
 NAME_SCORES = {
     "password": 0.6, "passwd": 0.6, "pwd": 0.5, "passphrase": 0.6, "secret": 0.6, "token": 0.5, "apikey": 0.6,
@@ -60,25 +70,76 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+@dataclass
+class Value:
+    """What a name was assigned: literals of its own, and values of other names."""
+
+    places: list[tuple[int, int]]
+    uses: list[Value]
+    strength: float
+
+
+def strength(literal: str) -> float:
+    """Entropy of what can be a secret; 0 without both letters and digits, minus infinity for prose and short values."""
+    if len(literal) < MIN_LITERAL or (len(literal.split()) > 1 and "-----BEGIN" not in literal):
+        return -math.inf
+    mixed = any(c.isdigit() for c in literal) and any(c.isalpha() for c in literal)
+    return entropy(literal) if mixed else 0.0
+
+
+def read_value(text: str, at: int, names: dict[str, Value]) -> tuple[Value, int]:
+    """The value that starts at ``at``, and where it ends."""
+    joint = JOINT
+    if text.startswith("(", at):
+        at, joint = at + 1, JOINT_IN_BRACKETS
+        while at < len(text) and text[at].isspace():
+            at += 1
+    places, uses, end = [], [], at
+    while part := STRING.match(text, at) or BARE.match(text, at):
+        end = part.end()
+        if part.re is STRING:
+            places.append(part.span(part.lastindex))
+        elif part[0] in names:
+            uses.append(names[part[0]])
+        elif not places and not uses:
+            places.append(part.span())
+        more = joint.match(text, end)
+        if not more or (part.re is BARE and "+" not in more[0]):
+            break
+        at = more.end()
+    own = strength("".join([text[s:e] for s, e in places]))
+    return Value(places, uses, max([own, *(u.strength for u in uses)])), end
+
+
 def literal_spans(text: str) -> list[Span]:
-    """Literals whose target name, or a name they reach by assignment, marks them as secret."""
+    """Literals whose target name, or a name they reach by assignment, marks them as secret.
+
+    Each part of a joined literal has a span of its own. The time is linear in the text.
+    """
     if ":" not in text and "=" not in text:
         return []
-    constants: dict[str, tuple[int, int]] = {}
-    found: set[tuple[int, int]] = set()
-    for m in PAIR.finditer(text):
-        group = m.lastindex
-        where, value = m.span(group), m[group]
-        if group == 4 and value in constants:
-            where = constants[value]
-            value = text[where[0]:where[1]]
-        constants[m[1]] = where
-        sensitive = name_score(m[1])
-        if sensitive and len(value) >= MIN_LITERAL and not any(c.isspace() for c in value):
-            mixed = any(c.isdigit() for c in value) and any(c.isalpha() for c in value)
-            if sensitive + 0.1 * entropy(value) * mixed >= MIN_SCORE:
-                found.add(where)
-    return [("literal", *w) for w in sorted(found)]
+    names: dict[str, Value] = {}
+    secret: list[Value] = []
+    target = TARGET.search(text)
+    while target:
+        targets, at = [target[1]], target.end()
+        while target := NEXT_TARGET.match(text, at):
+            targets.append(target[1])
+            at = target.end()
+        value, at = read_value(text, at, names)
+        if value.places or value.uses:
+            names.update(dict.fromkeys(targets, value))
+            if max(map(name_score, targets)) + 0.1 * value.strength >= MIN_SCORE:
+                secret.append(value)
+        target = TARGET.search(text, at)
+    seen, found = set(), set()
+    while secret:
+        value = secret.pop()
+        if id(value) not in seen:
+            seen.add(id(value))
+            found.update(value.places)
+            secret += value.uses
+    return [("literal", *place) for place in sorted(found) if place[0] < place[1]]
 
 
 RESULT = "n_assign long, n_access long, n_hex long, n_literal long, base_sha256 string, spans string"
@@ -87,7 +148,7 @@ RESULT = "n_assign long, n_access long, n_hex long, n_literal long, base_sha256
 def _scan(text: str | None) -> tuple:
     text = text or ""
     base = base_spans(text)
-    more = [s for s in literal_spans(text) if not any(b[1] < s[2] and s[1] < b[2] for b in base)]
+    more = uncovered(literal_spans(text), base)
     order = [*KINDS, "literal"]
     every = sorted([*base, *more], key=lambda s: (s[1], order.index(s[0])))
     return *(sum(s[0] == kind for s in base) for kind in KINDS), len(more), sha256_hex(span_list(base)), span_list(every)
@@ -97,8 +158,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Add the struct column ``secrets`` to ``docs``: counts per kind and all spans.
 
     Every whole ``text`` is scanned; NULL counts as empty. Spans read
-    ``kind:start:end`` in code points. A literal that overlaps a span found by
-    pattern is not reported twice. An existing column ``secrets`` is replaced.
+    ``kind:start:end`` in code points. Of a literal that overlaps spans found by
+    pattern, only the rest is reported. An existing column ``secrets`` is replaced.
     """
 
     @F.pandas_udf(RESULT)
