@@ -40,7 +40,7 @@ def contaminated_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of each document repeats windows of benchmark items."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     found = find_contamination(docs, read_table(spark, source_dir, "benchmark"))
-    return found.select("doc_id", "contamination.*", (F.col("contamination.n_hit") > 0).alias("contaminated")).drop("cleaned")
+    return found.select("doc_id", "contamination.*", (F.col("contamination.n_hit") > 0).alias("contaminated")).drop("cleaned", "ranges", "items")
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -47,6 +47,12 @@ def test_scans(spark, docs, nothing):
     assert identify_languages(docs, fit_languages(docs)).where("language.lang = 'und'").select("doc_id").distinct().count() == 3
 
 
+def test_shards_of_items_find_the_same(spark, docs):
+    items = spark.createDataFrame([(n, f"word{n} word{n + 1} word{n + 2}") for n in range(0, 40, 2)] + [(None, "12"), (None, "x org")], "item_id long, text string")
+    rows = lambda found: sorted(map(str, found.select("doc_id", "contamination").collect()))
+    assert rows(find_contamination(docs, items, clean=True, shard_bytes=150)) == rows(find_contamination(docs, items, clean=True))
+
+
 def test_mix_reaches_capped_targets(spark, docs, nothing):
     mixed = mix_sources(docs)
     targets = {r.source: (r.source_size, r.target) for r in mixed.select("source", "source_size", "target").distinct().collect()}
