@@ -81,6 +81,17 @@ def test_passages_behind_a_shorter_excerpt(spark):
     assert found == {(n + 2, n + 1) for n in range(0, 90, 3)}
 
 
+def test_passages_behind_many_documents_with_a_part(spark):
+    """However many earlier documents hold a part of a passage, the one that holds all of it is found."""
+    rng, rows = random.Random(10), []
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    for n in range(0, 100, 10):  # made-up texts: 40 words of each passage stand in eight documents, all of it in the next two
+        passage = words(52)
+        rows += [(n + k, " ".join(words(30) + (passage[6:46] if k < 8 else passage) + words(30))) for k in range(10)]
+    found = {(r.doc_id, r.first_id) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {(n + 9, n + 8) for n in range(0, 100, 10)}
+
+
 def test_every_repeat_of_a_passage(spark):
     rng = random.Random(9)
     other, passage, gap = ([f"w{rng.randrange(10**9)}" for _ in range(60)] for _ in range(3))  # made-up texts
