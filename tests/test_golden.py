@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from pnlforge import jobs
+from pnlforge.plans import models
 from pnlforge.sources.sinks import latest_version
+from pnlforge.sources.tables import Sources
 from tests.builders import golden_tables, write_tables
 
 D = dt.date
@@ -51,6 +53,15 @@ def test_repeated_rate_is_reported(spark):
     assert jobs.pnl_reconciliation(spark, src).count() == 0
 
 
+def test_repeated_rates_count_without_repeating_lines(spark):
+    t = golden_tables()
+    t["fx_rates"] += [("2026-02", "USD", rate) for rate in (1.08, 1.08, 1.5, None)] + [("2026-03", "EUR", None)]
+    src = Sources(spark, write_tables(spark, t))
+    assert models.matched_lines(src, models.rate_totals(src.fx_rates)).count() == 7
+    want = models.pnl_monthly(models.posted_lines_eur(src))
+    assert sorted(map(str, models.pnl_monthly_of(src).collect())) == sorted(map(str, want.collect()))
+
+
 def test_missing_rate_stays_null(spark):
     t = golden_tables()
     t["fx_rates"] = [r for r in t["fx_rates"] if r[:2] != ("2026-03", "USD")]
