@@ -16,7 +16,7 @@ from pnlforge import schemas
 from pnlforge.operators.joins import broadcast_if_small
 from pnlforge.operators.keyed import first_row_per_key
 from pnlforge.plans.controls import UUID_PATTERN, source_contract_violations
-from pnlforge.plans.models import pnl_monthly, posted_lines_eur
+from pnlforge.plans.models import pnl_monthly_of
 from pnlforge.sources import landing
 from pnlforge.sources.sinks import publish_table
 from pnlforge.sources.tables import Sources, TableSet
@@ -66,7 +66,7 @@ def load_extracts(src: Sources, extracts: DataFrame, out: str) -> DataFrame:
         src.loaded(table).select(*columns).unionByName(added[table].select(*columns)).write.parquet(f"{out}/{table}")
     landing.staged_quarantine(staged, tables).withColumnRenamed("batch_id", "extract_id").write.parquet(f"{out}/quarantine")
     loaded = TableSet(spark, {table: spark.read.parquet(f"{out}/{table}") for table in tables})
-    publish_table(pnl_monthly(posted_lines_eur(loaded)), f"{out}/pnl_monthly", "pnl_month")
+    publish_table(pnl_monthly_of(loaded), f"{out}/pnl_monthly", "pnl_month")
     return reduce(DataFrame.unionByName, [
         rows.select(F.lit(table).alias("source_table"), F.col("_o_batch").alias("extract_id"),
                     F.col("_o_pos").cast("int").alias("record_index")) for table, rows in added.items()])
